@@ -64,7 +64,10 @@ def parse_date(col: Column | str, lenient: bool = False) -> Column:
 def weekday_label(col: Column | str) -> Column:
     """Three-letter weekday code of a date: MON TUE WED THR FRI SAT SUN."""
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.element_at(labels, F.weekday(_col(col)) + 1)
+    d = _col(col)
+    # A null date must give a null label; the guard keeps element_at from
+    # ever seeing a null position.
+    return F.when(d.isNotNull(), F.element_at(labels, F.coalesce(F.weekday(d), F.lit(0)) + 1))
 
 
 def utc_day(col: Column | str) -> Column:
