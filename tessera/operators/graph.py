@@ -40,7 +40,7 @@ def link_rank(
     links: DataFrame,
     node: str = "node",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_iterations: int = 1000,
 ) -> RankResult:
     """Stationary rank with uniform teleport and dangling mass spread evenly.
@@ -50,39 +50,61 @@ def link_rank(
     the largest relative change of any rank is below ``tolerance`` and
     reports the number of iterations. ``links`` must be distinct pairs of
     nodes without self-links.
+
+    Each iteration has one shuffle: the ranks are joined with the adjacency
+    and the contributions are summed per target with a map-side partial
+    sum. The new ranks are checkpointed to the shared checkpoint folder,
+    which keeps the plan from growing with the iterations and means a lost
+    executor never recomputes earlier iterations; the convergence statistics
+    are read from the checkpointed ranks.
     """
-    spark = nodes.sparkSession
     n_nodes = nodes.count()
     if n_nodes == 0:
         return RankResult(nodes.select(node, F.lit(0.0).alias("rank")), 0, 0.0)
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = (
-        links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).persist()
+    # Every node's out-links with weight 1/out, plus one self row per node
+    # that carries the node's own rank and dangling flag through the same
+    # join, so each iteration reads the current ranks exactly once.
+    edges = links.join(out_deg, "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"), F.lit(False).alias("_self")
+    )
+    selves = nodes.select(
+        F.col(node).alias("src"), F.col(node).alias("dst"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self")
     )
-    flagged = (
-        nodes.join(out_deg.select(F.col("src").alias(node), F.lit(False).alias("_has_out")), node, "left")
-        .select(node, F.col("_has_out").isNull().alias("_dangling"))
-        .persist()
+    adjacency = edges.unionByName(selves).repartition("src").persist()
+    dangling = nodes.join(out_deg.select(F.col("src").alias(node)), node, "left_anti").select(
+        F.col(node).alias("src"), F.lit(True).alias("_dangling")
     )
     teleport = (1.0 - damping) / n_nodes
-    ranks = flagged.select(node, "_dangling", F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
+    ranks = (
+        nodes.select(F.col(node).alias("src"))
+        .join(dangling, "src", "left")
+        .select("src", F.coalesce("_dangling", F.lit(False)).alias("_dangling"), F.lit(1.0 / n_nodes).alias("rank"))
+        .checkpoint()
+    )
     dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
     iterations, change = 0, float("inf")
     while iterations < max_iterations and change >= tolerance:
-        contrib = (
-            weighted.join(ranks.select(F.col(node).alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias(node))
-            .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+        spread = ranks.join(adjacency, "src").select(
+            F.col("dst").alias("src"),
+            F.when(~F.col("_self"), F.col("rank") * F.col("_w")).otherwise(F.lit(0.0)).alias("_in"),
+            F.when(F.col("_self"), F.col("rank")).alias("_prev"),
+            F.when(F.col("_self"), F.col("_dangling")).alias("_dangling"),
         )
-        new = ranks.join(contrib, node, "left").select(
-            node,
+        new = spread.groupBy("src").agg(
+            F.sum("_in").alias("_in"), F.max("_prev").alias("_prev"), F.max("_dangling").alias("_dangling")
+        ).select(
+            "src",
             "_dangling",
-            (
-                F.lit(teleport)
-                + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling_mass / n_nodes))
-            ).alias("rank"),
-            F.col("rank").alias("_prev"),
-        ).checkpoint()
+            (F.lit(teleport) + F.lit(damping) * (F.col("_in") + F.lit(dangling_mass / n_nodes))).alias("rank"),
+            "_prev",
+        )
+        iterations += 1
+        # Persisted first, so writing the checkpoint reads the computed
+        # partitions instead of computing them a second time.
+        cached = new.persist()
+        new = cached.checkpoint()
+        cached.unpersist()
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("_dangling"), F.col("rank"))).alias("dangling"),
@@ -90,7 +112,5 @@ def link_rank(
         change = float(stats["change"])
         dangling_mass = float(stats["dangling"] or 0.0)
         ranks = new.drop("_prev")
-        iterations += 1
-    weighted.unpersist()
-    flagged.unpersist()
-    return RankResult(ranks.select(node, "rank"), iterations, change)
+    adjacency.unpersist()
+    return RankResult(ranks.select(F.col("src").alias(node), "rank"), iterations, change)

@@ -576,6 +576,12 @@ def frequent_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     return frequent_items(ratings.select("movie_id"), "movie_id", min_share, "share")
 
 
+APPROX_FREQUENT_MOVIES_SQL = """
+SELECT movie_id, count(*) / (SELECT count(*) FROM ratings) AS share FROM ratings GROUP BY movie_id
+HAVING count(*) / (SELECT count(*) FROM ratings) >= 0.01
+"""
+
+
 def approx_frequent_movies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_movies(*_tables(spark, data_dir, "ratings"))
 

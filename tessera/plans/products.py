@@ -109,5 +109,14 @@ def parsed_prices(products: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+FN_PARSE_NUMBERS_SQL = """
+SELECT product_id,
+       CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS price_long,
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(t AS DOUBLE) END AS price_double
+FROM (SELECT product_id, regexp_replace(price, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t FROM products)
+"""
+
+
 def fn_parse_numbers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_prices(_tables(spark, data_dir)[0])

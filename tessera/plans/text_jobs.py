@@ -20,7 +20,7 @@ from tessera.operators.relational import at_least
 from tessera.plans.movies import genre_counts, top_rated_in_genre
 from tessera.plans.products import product_descriptions
 from tessera.plans.staff import HIGH_EARNER_BOUND
-from tessera.plans.trips import weekday_trips, weekday_trips_lenient
+from tessera.plans.trips import LENIENT_DATE_SQL, WEEKDAY_SQL, weekday_trips, weekday_trips_lenient
 from tessera.plans.videos import top_categories
 from tessera.sources.ingest import (
     QUARANTINE_COLUMNS,
@@ -358,6 +358,24 @@ def weekday_trips_lenient_text_query(spark: SparkSession, data_dir: str) -> Data
     return weekday_trips_lenient(good)
 
 
+WEEKDAY_TRIPS_LENIENT_TEXT_SQL = f"""
+WITH s AS (SELECT string_split(value, ',') AS f FROM text_lines WHERE file_name = 'trips.csv'),
+g AS (SELECT f[1] AS base, f[2] AS trip_date, CAST({_sql_trim('f[3]')} AS BIGINT) AS vehicles,
+             CAST({_sql_trim('f[4]')} AS BIGINT) AS trips
+      FROM s WHERE len(f) >= 4 AND {_sql_long('f[3]')} AND {_sql_long('f[4]')})
+SELECT base, coalesce({WEEKDAY_SQL.format(d=LENIENT_DATE_SQL)}, '') AS day, CAST(sum(trips) AS BIGINT) AS trips,
+       CAST(sum(vehicles) AS BIGINT) AS vehicles
+FROM g GROUP BY base, day
+"""
+
+
+UNION_INPUTS_SQL = f"""
+SELECT 'table' AS source, base, trip_date, vehicles, trips FROM trips
+UNION ALL
+SELECT 'text' AS source, base, trip_date, vehicles, trips FROM ({INGEST_TRIPS_SQL})
+"""
+
+
 def run_weekday_trips_lenient_text(
     spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str
 ) -> DataFrame:

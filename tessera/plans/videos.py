@@ -220,7 +220,7 @@ def related_in_degree_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_in_degree(_videos(spark, data_dir))
 
 
-def related_video_rank(videos: DataFrame, tolerance: float = 1e-10) -> RankResult:
+def related_video_rank(videos: DataFrame, tolerance: float = 1e-8) -> RankResult:
     """Stationary link rank over the related-video graph, iterated to convergence."""
     nodes, links = related_graph(videos)
     result = link_rank(nodes, links, node="node", tolerance=tolerance)

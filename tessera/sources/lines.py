@@ -7,7 +7,6 @@ number within the file and the line without its line break.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,26 +25,26 @@ def _folder_prefix_pattern(folder: str) -> str:
     return r"^.*?" + re.escape(tail) + r"/"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, in every subfolder.
+def raw_line_columns(reader_df: DataFrame) -> DataFrame:
+    """Lines of a text reader with the file metadata that numbering needs."""
+    return reader_df.select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
+def number_lines(raw: DataFrame, folder: str) -> DataFrame:
+    """Give every line of :func:`raw_line_columns` its path and 1-based line number.
 
     Line numbers are exact and need no single-task pass over a file: each
     split of a file is numbered from its position in the scan, and the
     number of lines in the earlier splits of the same file is added. The
     per-split table has one row per input split, so it is broadcast.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    per_block = raw.groupBy("_file", "_block").agg(
+    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    per_block = rows.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
@@ -57,7 +56,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    numbered = raw.join(F.broadcast(offsets), ["_file", "_block"])
+    numbered = rows.join(F.broadcast(offsets), ["_file", "_block"])
     rel_path = F.regexp_replace(
         F.regexp_replace(F.col("_file"), _folder_prefix_pattern(folder), ""), "%20", " "
     )
@@ -69,6 +68,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder``, in every subfolder, numbered per file."""
+    reader = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return number_lines(raw_line_columns(reader), folder)
+
+
 def lines_named(lines: DataFrame, name: str) -> DataFrame:
     """Lines of files whose base name is exactly ``name``."""
     return lines.where(F.col("file_name") == name)
@@ -139,8 +144,3 @@ def read_relations(lines: DataFrame, rule_set: str) -> dict[str, DataFrame]:
         relation: tagged.where(F.col("_relation") == relation).drop("_relation")
         for relation, _, _ in rules
     }
-
-
-def relative_to(folder: str, path: str) -> str:
-    """Path of ``path`` relative to ``folder``."""
-    return os.path.relpath(path, folder)
