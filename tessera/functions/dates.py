@@ -34,31 +34,17 @@ def parse_date(col: Column | str, lenient: bool = False) -> Column:
     2 March 2025 and ``13/1/2025`` is 1 January 2026.
     """
     c = _col(col)
-    pattern = LENIENT_MDY if lenient else STRICT_MDY
-    ok = F.coalesce(c.rlike(pattern), F.lit(False))
-    m = F.regexp_extract(c, pattern, 1).try_cast("int")
-    d = F.regexp_extract(c, pattern, 2).try_cast("int")
-    y = F.regexp_extract(c, pattern, 3).try_cast("int")
+    if not lenient:
+        # The pattern fixes the shape; the date parser rejects impossible days.
+        return F.when(c.rlike(STRICT_MDY), F.try_to_date(c, "M/d/yyyy"))
+    parts = F.split(F.regexp_extract(c, LENIENT_MDY, 0), "/")
+    m = F.get(parts, 0).try_cast("int")
+    d = F.get(parts, 1).try_cast("int")
+    y = F.get(parts, 2).try_cast("int")
     # Keep the rolled-over result inside Spark's date range so that no
     # arithmetic can overflow; values outside it cannot name a real day.
-    in_range = (
-        ok
-        & y.between(1, _MAX_YEAR)
-        & m.isNotNull()
-        & d.isNotNull()
-        & (m <= F.lit(12 * _MAX_YEAR))
-        & (d <= F.lit(366 * _MAX_YEAR))
-    )
-    safe_m = F.when(in_range, m).otherwise(F.lit(1))
-    safe_d = F.when(in_range, d).otherwise(F.lit(1))
-    safe_y = F.when(in_range, y).otherwise(F.lit(1))
-    rolled = _rolled_date(safe_m, safe_d, safe_y)
-    if lenient:
-        result = F.when(in_range, rolled)
-    else:
-        same = (F.month(rolled) == safe_m) & (F.dayofmonth(rolled) == safe_d) & (F.year(rolled) == safe_y)
-        result = F.when(in_range & same, rolled)
-    return result.cast("date")
+    in_range = y.between(1, _MAX_YEAR) & (m <= F.lit(12 * _MAX_YEAR)) & (d <= F.lit(366 * _MAX_YEAR))
+    return F.when(in_range, _rolled_date(m, d, y)).cast("date")
 
 
 def weekday_label(col: Column | str) -> Column:
