@@ -291,6 +291,13 @@ def high_earners_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("emp_id", "salary")
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+# Stored layouts of the ingest targets, so that an empty table reads as empty.
+INGESTED_RATINGS_SCHEMA = (
+    "path string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp, _epoch bigint"
+)
+QUARANTINE_SCHEMA = "path string, line_no bigint, value string, reason string, _epoch bigint"
+
+
+def read_ingested(spark: SparkSession, path: str, schema: str = INGESTED_RATINGS_SCHEMA) -> DataFrame:
     """Rows written by :func:`ingest_ratings_stream`, without the epoch column."""
-    return spark.read.parquet(path).drop(EPOCH)
+    return spark.read.schema(schema).parquet(path).drop(EPOCH)
