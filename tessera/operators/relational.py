@@ -108,29 +108,45 @@ def avg_by(
 
 
 def product_by(df: DataFrame, keys: str | Sequence[str], measure: str, name: str | None = None) -> DataFrame:
-    """Exact 64-bit integer product of ``measure`` per key, never through floating point.
-
-    A group holding a 0 is 0. Otherwise the sign comes from the count of
-    negative values, and only factors of magnitude 2 or more are multiplied;
-    more than 62 of those cannot fit in 64 bits, so such a group fails the
-    job at once, as does any product that leaves the 64-bit range.
+    """Exact 64-bit integer product of ``measure`` per key, never rounded through floating point.
+
+    A group holding a 0 is 0; otherwise the sign comes from the count of
+    negative values. The magnitude is first computed as a double product,
+    combined per task before the shuffle: every partial product of factors
+    of magnitude >= 1 is at most the final one, so below 2^53 it is exact.
+    Only groups at or above 2^53 are multiplied again in 64-bit integers,
+    from their factors of magnitude 2 or more; more than 62 such factors
+    cannot fit in 64 bits, and any product that leaves the range fails the
+    job rather than wrapping.
     """
+    keys = _names(keys)
     m = F.col(measure).cast("long")
     out = name or measure
-    grouped = df.groupBy(*_names(keys)).agg(
+    exact_limit = float(2**53)
+    stats = df.groupBy(*keys).agg(
         F.max((m == 0).cast("int")).alias("_zero"),
         F.sum((m < 0).cast("int")).alias("_neg"),
         F.count(F.when(F.abs(m) >= 2, 1)).alias("_big"),
-        F.collect_list(F.when(F.abs(m) >= 2, F.abs(m))).alias("_factors"),
+        F.product(F.abs(m).cast("double")).alias("_approx"),
     )
-    magnitude = F.aggregate("_factors", F.lit(1).cast("long"), lambda acc, x: acc * x)
     sign = F.when(F.col("_neg") % 2 == 1, F.lit(-1).cast("long")).otherwise(F.lit(1).cast("long"))
-    value = (
-        F.when(F.col("_zero") == 1, F.lit(0).cast("long"))
-        .when(F.col("_big") > 62, F.raise_error(F.lit("integer product leaves the 64-bit range")).cast("long"))
-        .otherwise(sign * magnitude)
+    large = (F.col("_zero") == 0) & (F.col("_approx") >= F.lit(exact_limit))
+    too_many = F.raise_error(F.lit("integer product leaves the 64-bit range")).cast("long")
+    small = stats.where(~large).select(
+        *keys, F.when(F.col("_zero") == 1, F.lit(0).cast("long")).otherwise(sign * F.col("_approx").cast("long")).alias(out)
+    )
+    large_groups = stats.where(large).select(
+        *keys, F.when(F.col("_big") > 62, too_many).otherwise(sign).alias("_sign")
     )
-    return grouped.select(*_names(keys), value.alias(out))
+    factors = (
+        df.where(F.abs(m) >= 2)
+        .join(large_groups, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.abs(m)).alias("_factors"))
+    )
+    magnitude = F.aggregate("_factors", F.lit(1).cast("long"), lambda acc, x: acc * x)
+    exact = factors.join(large_groups, keys).select(*keys, (F.col("_sign") * magnitude).alias(out))
+    return small.unionByName(exact)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -145,3 +145,22 @@ def test_matrix_lines_with_blanks_and_tabs(spark):
     parsed = parse_matrix(lines(spark, "matrix_a", ["  0\t1   2 ", "", "1 2", "x 1 2"]))
     assert [(r.i, r.j, r.v) for r in parsed.good.collect()] == [(0, 1, 2)]
     assert parsed.bad.count() == 3
+
+
+def test_exact_product_with_zeros_signs_and_large_values(spark):
+    from tessera.operators.relational import product_by
+
+    rows = (
+        [(0, 0, 3), (0, 0, -5), (0, 1, 0), (0, 1, 7), (1, 1, 9)]
+        + [(2, 2, 3)] * 30 + [(2, 2, -1)]
+        + [(3, 3, 1)] * 1000 + [(3, 3, 2)]
+        + [(5, 5, 3)] * 35 + [(5, 5, -7)] + [(5, 5, 1)] * 5
+    )
+    df = spark.createDataFrame(rows, "i long, j long, v long")
+    got = sorted(tuple(r) for r in product_by(df, ["i", "j"], "v").collect())
+    expected = {}
+    for i, j, v in rows:
+        expected[(i, j)] = expected.get((i, j), 1) * v
+    assert got == sorted((i, j, v) for (i, j), v in expected.items())
+    with pytest.raises(Exception, match="64-bit range"):
+        product_by(spark.createDataFrame([(4, 4, 2)] * 63, "i long, j long, v long"), ["i", "j"], "v").collect()
