@@ -362,28 +362,29 @@ SELECT user_id, movie_id, rating, rated_at FROM (
 def upsert_latest_ratings(spark: SparkSession, log: DataFrame, target_dir: str) -> DataFrame:
     """Merge a rating log into the keyed table at ``target_dir``; idempotent.
 
-    The merged table is checkpointed before it replaces the target, so the
-    job never reads and overwrites the same files in one plan.
+    When the target already exists, the merged table is checkpointed before
+    it replaces the target, so the job never reads and overwrites the same
+    files in one plan.
     """
     cols = ["user_id", "movie_id", "rating", "rated_at"]
-    merged_input = log.select(*cols)
     try:
         current = spark.read.parquet(target_dir).select(*cols)
-        merged_input = merged_input.unionByName(current)
     except Exception as exc:  # a first run finds no target table yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    merged = latest_ratings(merged_input).checkpoint()
+        current = None
+    if current is None:
+        merged = latest_ratings(log.select(*cols))
+    else:
+        merged = latest_ratings(log.select(*cols).unionByName(current)).checkpoint()
     merged.write.mode("overwrite").parquet(target_dir)
     return spark.read.parquet(target_dir)
 
 
 def latest_rating_per_user_movie_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole rating log to a new keyed table, twice; the second pass changes nothing."""
+    """Apply the whole rating log to a new keyed table; return the table."""
     (ratings,) = _tables(spark, data_dir, "ratings")
-    target = work_dir(spark, "latest_ratings")
-    upsert_latest_ratings(spark, ratings, target)
-    return upsert_latest_ratings(spark, ratings, target)
+    return upsert_latest_ratings(spark, ratings, work_dir(spark, "latest_ratings"))
 
 
 # ---------------------------------------------------------------- genre filter, joins, ranking

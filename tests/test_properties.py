@@ -81,3 +81,19 @@ def test_positions_follow_byte_order_of_keys(spark, small_dir):
 
 def test_small_data_dir_exists(small_dir):
     assert os.path.exists(os.path.join(small_dir, "movies.parquet"))
+
+
+def test_rating_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
+    from tessera.plans.movies import latest_ratings, upsert_latest_ratings
+
+    ratings = read_table(spark, small_dir, "ratings")
+    target = os.path.join(scratch, "latest")
+    once = sorted(tuple(r) for r in upsert_latest_ratings(spark, ratings, target).collect())
+    twice = sorted(tuple(r) for r in upsert_latest_ratings(spark, ratings, target).collect())
+    shuffled = sorted(tuple(r) for r in latest_ratings(ratings.orderBy(F.rand(3)).repartition(5)).collect())
+    assert once == twice == shuffled
+    halves = ratings.randomSplit([0.5, 0.5], seed=5)
+    split_target = os.path.join(scratch, "latest_in_two")
+    upsert_latest_ratings(spark, halves[0], split_target)
+    merged = sorted(tuple(r) for r in upsert_latest_ratings(spark, halves[1], split_target).collect())
+    assert merged == once
