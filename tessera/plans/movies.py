@@ -555,6 +555,73 @@ def fn_weekday_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_day_labels(*_tables(spark, data_dir, "ratings"))
 
 
+# ---------------------------------------------------------------- activity over time and per user
+
+
+def ratings_per_month(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar month of ``rated_at``: rows, non-null ratings, their mean, distinct raters.
+
+    Late rows count in the month of their own time; rows without a time are left out.
+    """
+    month = F.trunc(utc_day("rated_at"), "month")
+    return (
+        ratings.where(F.col("rated_at").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count("rating").alias("n_rated"),
+            F.avg("rating").alias("avg_rating"),
+            F.countDistinct("user_id").alias("n_users"),
+        )
+    )
+
+
+RATINGS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(rating) AS BIGINT) AS n_rated, avg(rating) AS avg_rating,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS n_users
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1
+"""
+
+
+def ratings_per_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings_per_month(*_tables(spark, data_dir, "ratings"))
+
+
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre: non-null ratings of movies carrying the genre, and their mean.
+
+    Ratings are first reduced per (user, movie), so the join with the few
+    genres of each movie carries one row per pair rather than every rating
+    row; ratings of unknown movies count nowhere.
+    """
+    per_pair = (
+        ratings.where(F.col("rating").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    )
+    return (
+        per_pair.join(movie_genres(movies), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("_n").cast("long").alias("n_ratings"), (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
+    )
+
+
+USER_GENRE_AFFINITY_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT movie_id, genre FROM (
+    SELECT movie_id, unnest(list_filter(string_split(genres, '|'), lambda x: x <> '')) AS genre FROM movies)
+)
+SELECT r.user_id, p.genre, CAST(count(*) AS BIGINT) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN pairs p ON r.movie_id = p.movie_id
+WHERE r.rating IS NOT NULL GROUP BY r.user_id, p.genre
+"""
+
+
+def user_genre_affinity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_genre_affinity(*_tables(spark, data_dir, "movies", "ratings"))
+
+
 # ---------------------------------------------------------------- sketches and model
 
 

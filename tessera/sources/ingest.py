@@ -24,7 +24,7 @@ from tessera.functions.text import (
     trim_field,
     whitespace_tokens,
 )
-from tessera.sources.lines import lines_containing, lines_named, lines_starting
+from tessera.sources.lines import lines_containing, lines_named, lines_starting, read_lines
 
 QUARANTINE_COLUMNS = ["path", "line_no", "value", "reason"]
 
@@ -69,6 +69,60 @@ def _finish(
     return Ingested(good.select(*columns), tagged.where(~ok).select(*QUARANTINE_COLUMNS))
 
 
+def parse_delimited(
+    lines: DataFrame,
+    sep: str,
+    schema: list[tuple[str, str]],
+    collapse: bool = False,
+    trim: bool = False,
+    on_bad: str = "drop",
+    min_fields: int | None = None,
+) -> Ingested:
+    """Turn delimited lines into a typed relation with a fixed schema.
+
+    ``schema`` lists ``(name, type)`` pairs, type ``string``, ``long`` or
+    ``double``, for the leading fields; later fields are ignored. With
+    ``collapse`` every empty field is dropped, so later fields shift left;
+    otherwise fields are positional, interior empty fields kept and trailing
+    ones removed. ``trim`` removes characters up to U+0020 around each field.
+    A line is bad when it has fewer than ``min_fields`` fields (default: all
+    of ``schema``) or a required numeric field does not parse; a numeric
+    field past ``min_fields`` that does not parse is null.
+    """
+    required = len(schema) if min_fields is None else min_fields
+    split = tokens("value", sep) if collapse else split_fields("value", sep)
+    parsed = lines.withColumn("_f", trim_all(split) if trim else split)
+    reason = F.when(F.size("_f") < required, F.lit("short"))
+    values = []
+    for n, (name, type_) in enumerate(schema, start=1):
+        raw = _field("_f", n)
+        if type_ == "string":
+            values.append(raw.alias(name))
+            continue
+        if type_ not in ("long", "double"):
+            raise ValueError(f"unsupported field type {type_!r}")
+        ok = is_long(raw) if type_ == "long" else is_double(raw)
+        if n <= required:
+            reason = reason.when(~ok, F.lit(f"bad {name}"))
+        values.append(F.when(ok, trim_field(raw).try_cast(type_)).alias(name))
+    parsed = parsed.select("*", *values)
+    return _finish(parsed, reason, ["path", "line_no", *[name for name, _ in schema]], on_bad)
+
+
+def read_delimited(
+    spark,
+    folder: str,
+    sep: str,
+    schema: list[tuple[str, str]],
+    collapse: bool = False,
+    trim: bool = False,
+    on_bad: str = "drop",
+    min_fields: int | None = None,
+) -> Ingested:
+    """Read every text file under ``folder`` with :func:`parse_delimited`."""
+    return parse_delimited(read_lines(spark, folder), sep, schema, collapse, trim, on_bad, min_fields)
+
+
 def _field(arr: str, n: int) -> Column:
     """The n-th (1-based) element of an array column, null past its end."""
     return F.get(F.col(arr), n - 1)

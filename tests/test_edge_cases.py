@@ -164,3 +164,29 @@ def test_exact_product_with_zeros_signs_and_large_values(spark):
     assert got == sorted((i, j, v) for (i, j), v in expected.items())
     with pytest.raises(Exception, match="64-bit range"):
         product_by(spark.createDataFrame([(4, 4, 2)] * 63, "i long, j long, v long"), ["i", "j"], "v").collect()
+
+
+def test_generic_delimited_reader_matches_the_staff_and_trip_parsers(spark, small_dir):
+    from tessera.sources.ingest import parse_delimited, parse_trips
+    from tessera.sources.tables import read_table
+
+    text = read_table(spark, small_dir, "text_lines")
+    staff_lines = text.where("file_name = 'employees.txt'")
+    schema = [("emp_id", "long"), ("dept_id", "string"), ("salary", "long"), ("emp_info", "string")]
+    generic = parse_delimited(staff_lines, "|", schema, collapse=True, trim=True)
+    specific = parse_employees(text)
+    assert sorted(map(tuple, generic.good.collect())) == sorted(map(tuple, specific.good.collect()))
+    assert generic.bad.count() == specific.bad.count()
+    trip_lines = text.where("file_name = 'trips.csv'")
+    trip_schema = [("base", "string"), ("trip_date", "string"), ("vehicles", "long"), ("trips", "long")]
+    generic_trips = parse_delimited(trip_lines, ",", trip_schema, collapse=True)
+    assert sorted(map(tuple, generic_trips.good.collect())) == sorted(map(tuple, parse_trips(text).good.collect()))
+
+
+def test_positional_split_keeps_interior_empty_fields(spark):
+    from tessera.sources.ingest import parse_delimited
+
+    src = lines(spark, "any.txt", ["a::::3::x", "b::1", "c::2::", "d::z::5"])
+    got = parse_delimited(src, "::", [("k", "string"), ("t", "string"), ("n", "long")], min_fields=2)
+    rows = sorted((r.k, r.t, r.n) for r in got.good.collect())
+    assert rows == [("a", "", 3), ("b", "1", None), ("c", "2", None), ("d", "z", 5)]

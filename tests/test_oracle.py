@@ -30,6 +30,8 @@ CASES = [
     (movies.agg_avg_query, movies.AGG_AVG_SQL),
     (movies.fn_weekday_label_query, movies.FN_WEEKDAY_LABEL_SQL),
     (movies.approx_frequent_movies_query, movies.APPROX_FREQUENT_MOVIES_SQL),
+    (movies.ratings_per_month_query, movies.RATINGS_PER_MONTH_SQL),
+    (movies.user_genre_affinity_query, movies.USER_GENRE_AFFINITY_SQL),
     (trips.weekday_trips_query, trips.WEEKDAY_TRIPS_SQL),
     (trips.weekday_trips_lenient_query, trips.WEEKDAY_TRIPS_LENIENT_SQL),
     (trips.monthly_base_trips_query, trips.MONTHLY_BASE_TRIPS_SQL),
