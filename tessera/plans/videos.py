@@ -20,15 +20,16 @@ def _videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "videos")
 
 
-def latest_crawls(videos: DataFrame) -> DataFrame:
-    """One record per video: the latest crawl.
+def latest_crawls(videos: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One record per video: the latest crawl, with ``columns`` (default: all).
 
     Largest age, then largest views, then smallest category (null last),
     then largest rate (null last). The choice is a ``min`` over a struct
     whose leading fields encode that order, so it is combined per task
-    before the shuffle.
+    before the shuffle. Naming the needed ``columns`` keeps the scan from
+    reading the others, which a struct would otherwise carry along.
     """
-    cols = [c for c in videos.columns if c != "video_id"]
+    cols = [c for c in (columns or videos.columns) if c != "video_id"]
     order_key = F.struct(
         (-F.col("age")).alias("k1"),
         (-F.col("views")).alias("k2"),
@@ -84,7 +85,7 @@ def run_top_categories(spark: SparkSession, data_dir: str, output_dir: str, k: i
 
 def category_view_totals(videos: DataFrame) -> DataFrame:
     """Per category over each video's latest crawl: videos, total views, mean rate."""
-    return latest_crawls(videos).groupBy("category").agg(
+    return latest_crawls(videos, ["category", "views", "rate"]).groupBy("category").agg(
         F.count(F.lit(1)).alias("n_videos"),
         F.sum("views").cast("long").alias("total_views"),
         F.avg("rate").alias("avg_rate"),
@@ -104,7 +105,7 @@ def category_view_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_videos_by_views(videos: DataFrame, k: int = 3) -> DataFrame:
     """The k most-viewed videos per category over latest crawls; ties to the smaller id."""
-    latest = latest_crawls(videos).where(F.col("category").isNotNull())
+    latest = latest_crawls(videos, ["category", "views"]).where(F.col("category").isNotNull())
     ranked = top_k_per_group(latest, "category", k, [F.col("views").desc(), F.col("video_id").asc()])
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "video_id", "views")
 
