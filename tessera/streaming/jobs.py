@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.dates import parse_date, weekday_label
 from tessera.plans.movies import genre_counts
@@ -52,9 +53,10 @@ def stream_table(
 class KeyedTable:
     """A Parquet table of the latest value per key, updated by micro-batches."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType | None = None):
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Store one micro-batch's changed rows; rerunning an epoch replaces its partition."""
@@ -68,7 +70,10 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for every key, the row of the latest epoch that wrote it."""
-        stored = spark.read.parquet(self.path)
+        reader = spark.read
+        if self.schema is not None:
+            reader = reader.schema(StructType([*self.schema.fields, StructField(EPOCH, LongType())]))
+        stored = reader.parquet(self.path)
         values = [c for c in stored.columns if c not in self.keys and c != EPOCH]
         latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
         return stored.groupBy(*self.keys).agg(latest).select(
@@ -90,6 +95,7 @@ def update_keyed_table(
     result: DataFrame, table: KeyedTable, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a keyed table."""
+    table.schema = result.schema
     writer = result.writeStream.outputMode("update").foreachBatch(table.write_batch)
     return _start(writer, checkpoint_dir, available_now)
 

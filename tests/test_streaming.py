@@ -108,3 +108,13 @@ def test_ingest_stream_takes_each_file_once(spark, small_dir, scratch):
     assert got == expected
     bad = read_ingested(spark, quarantine, QUARANTINE_SCHEMA).count()
     assert bad + sum(got.values()) == lines.count()
+
+
+def test_keyed_table_of_an_empty_stream_reads_as_empty(spark, small_dir, scratch):
+    empty = read_table(spark, small_dir, "movies").limit(0)
+    source = os.path.join(scratch, "empty_src")
+    empty.write.parquet(source)
+    table = genre_counts_stream(spark, source, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    result = table.read(spark)
+    assert result.count() == 0
+    assert result.columns == ["genre", "n"]
