@@ -97,3 +97,25 @@ def test_rating_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     upsert_latest_ratings(spark, halves[0], split_target)
     merged = sorted(tuple(r) for r in upsert_latest_ratings(spark, halves[1], split_target).collect())
     assert merged == once
+
+
+def test_hot_inner_index_is_salted_and_product_stays_exact(spark):
+    from tessera.operators.matrix import hot_keys
+
+    rng = np.random.default_rng(11)
+    a = np.zeros((40, 6), dtype=np.int64)
+    a[:, 0] = rng.integers(1, 9, size=40)  # a dense first column: the hot inner index
+    a[rng.integers(0, 40, 10), rng.integers(1, 6, 10)] = 5
+    b = rng.integers(-9, 10, size=(6, 3))
+    rows_a = [(i, j, int(a[i, j])) for i in range(40) for j in range(6) if a[i, j] != 0]
+    rows_b = [(i, j, int(b[i, j])) for i in range(6) for j in range(3) if b[i, j] != 0]
+    da = spark.createDataFrame(rows_a, "i long, j long, v long")
+    db = spark.createDataFrame(rows_b, "i long, j long, v long")
+    assert hot_keys(da.select(F.col("j").alias("x")), "x", 0.3) == [0]
+    got = cells_to_dense(matrix_multiply(da, db, hot_share=0.3, salts=4).collect(), (40, 3))
+    expected = a @ b
+    present = {(i, j) for i, x, _ in rows_a for x2, j, _ in rows_b if x == x2}
+    for i in range(40):
+        for j in range(3):
+            if (i, j) in present:
+                assert got[i, j] == expected[i, j]
