@@ -101,11 +101,22 @@ def code_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_prices(products: DataFrame, strict: bool = False) -> DataFrame:
-    """Each product's raw price read as a 64-bit integer and as a double (null if not a number)."""
-    return products.select(
+    """Each product's raw price read as a 64-bit integer and as a double (null if not a number).
+
+    In strict mode the job fails on the first non-null price that is not a
+    number; a decimal price is a number, so it only leaves ``price_long`` null.
+    """
+    src = products
+    if strict:
+        guard = F.when(
+            F.col("price").isNotNull() & to_double("price").isNull(),
+            F.raise_error(F.concat(F.lit("price is not a number: "), F.col("price"))),
+        ).otherwise(F.lit(True))
+        src = products.where(guard.cast("boolean"))
+    return src.select(
         "product_id",
-        to_long("price", strict=strict).alias("price_long"),
-        to_double("price", strict=strict).alias("price_double"),
+        to_long("price").alias("price_long"),
+        to_double("price").alias("price_double"),
     )
 
 

@@ -505,12 +505,34 @@ SELECT a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS v FROM a JOIN b ON a.j = b.i
 """
 
 
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Every line that its relation's parser sets aside, with the relation and the reason."""
+    parsers = {
+        "movies": parse_movies,
+        "ratings": parse_ratings,
+        "trips": parse_trips,
+        "videos": parse_videos,
+        "employees": parse_employees,
+        "products": parse_products,
+        "codes": parse_codes,
+        "matrices": parse_matrix,
+    }
+    parts = [parse(lines).bad.withColumn("relation", F.lit(name)) for name, parse in parsers.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("relation", *QUARANTINE_COLUMNS)
+
+
 def run_text_pipeline_outputs(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Run the text-to-text jobs that need no parameters over one input folder.
 
-    Each result goes to a subfolder of ``output_dir`` named after the job.
+    Each result goes to a subfolder of ``output_dir`` named after the job, and
+    the bad lines of every relation to a Parquet quarantine table in
+    ``output_dir/_quarantine``.
     """
     lines = read_lines(spark, input_dir)
+    bad_lines(lines).write.mode("overwrite").parquet(f"{output_dir}/_quarantine")
     results = {
         "top_rated_in_genre": (top_rated_in_genre_from_lines(lines), "title_tab_mean"),
         "top_categories": (top_categories_from_lines(lines), "category_tab_mean"),
@@ -525,6 +547,65 @@ def run_text_pipeline_outputs(spark: SparkSession, input_dir: str, output_dir: s
     return {name: df for name, (df, _) in results.items()}
 
 
+# Text-to-text jobs over a folder of raw files: (result from lines and k, layout,
+# write mode, and a function giving the order of the written lines, or None
+# for any order).
+TEXT_JOBS = {
+    "genre_counts": (lambda lines, k: genre_counts_from_lines(lines), "genre_tab_count", "overwrite", None),
+    "genre_counts_space_layout": (
+        lambda lines, k: genre_counts_from_lines(lines), "genre_space_count", "errorifexists", None
+    ),
+    "weekday_trips": (
+        lambda lines, k: weekday_trips(trips_from_lines(lines, strict_dates=True)[0]),
+        "base_day_tab_totals", "overwrite", None,
+    ),
+    "weekday_trips_lenient": (
+        lambda lines, k: weekday_trips_lenient(trips_from_lines(lines, strict_dates=False)[0]),
+        "base_day_tuple", "errorifexists", None,
+    ),
+    "top_rated_in_genre": (
+        lambda lines, k: top_rated_in_genre_from_lines(lines, k or 10),
+        "title_tab_mean", "overwrite", lambda: [F.round("avg_rating", 6).asc(), F.col("movie_id").desc()],
+    ),
+    "top_categories": (
+        lambda lines, k: top_categories_from_lines(lines, k or 5),
+        "category_tab_mean", "overwrite",
+        lambda: [F.round("avg_rating", 6).asc(), F.col("category").desc_nulls_first()],
+    ),
+    "high_earners": (lambda lines, k: high_earners_from_lines(lines), "id_salary_tab", "overwrite", None),
+    "top_earners": (
+        lambda lines, k: top_earners_from_lines(lines, k or 3),
+        "staff_record", "overwrite", lambda: [F.col("salary").asc(), F.col("emp_id").desc()],
+    ),
+    "product_descriptions": (
+        lambda lines, k: product_descriptions_from_lines(lines), "product_tab_price_description", "overwrite", None
+    ),
+    "matrix_add": (lambda lines, k: matrix_add_from_lines(lines), "cell_tab_value", "overwrite", None),
+    "matrix_multiply": (lambda lines, k: matrix_multiply_from_lines(lines), "cell_tab_value", "overwrite", None),
+}
+
+
+def run_text_job(
+    spark: SparkSession,
+    job: str,
+    input_dir: str,
+    output_dir: str,
+    k: int | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Run one of :data:`TEXT_JOBS` from the raw files under ``input_dir`` to text in ``output_dir``.
+
+    Bad input lines go to a Parquet quarantine table when ``quarantine_dir`` is given.
+    """
+    compute, layout, mode, order_by = TEXT_JOBS[job]
+    lines = read_lines(spark, input_dir)
+    result = compute(lines, k)
+    write_text(result, output_dir, layout, mode=mode, order_by=order_by() if order_by else None)
+    if quarantine_dir is not None:
+        bad_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
+    return result
+
+
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` with path, base name and 1-based line number."""
     return read_lines(spark, folder)

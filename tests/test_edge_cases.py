@@ -190,3 +190,14 @@ def test_positional_split_keeps_interior_empty_fields(spark):
     got = parse_delimited(src, "::", [("k", "string"), ("t", "string"), ("n", "long")], min_fields=2)
     rows = sorted((r.k, r.t, r.n) for r in got.good.collect())
     assert rows == [("a", "", 3), ("b", "1", None), ("c", "2", None), ("d", "z", 5)]
+
+
+def test_strict_prices_fail_only_on_values_that_are_not_numbers(spark):
+    from tessera.plans.products import parsed_prices
+
+    ok = spark.createDataFrame([("p1", "127.85"), ("p2", None), ("p3", " 12 ")], "product_id string, price string")
+    got = sorted(tuple(r) for r in parsed_prices(ok, strict=True).collect())
+    assert got == [("p1", None, 127.85), ("p2", None, None), ("p3", 12, 12.0)]
+    bad = spark.createDataFrame([("p1", "127"), ("p2", "N/A")], "product_id string, price string")
+    with pytest.raises(Exception, match="not a number"):
+        parsed_prices(bad, strict=True).collect()

@@ -112,3 +112,25 @@ def test_other_text_jobs(spark, folder, scratch):
     )
     assert lines_of(spark, f"{out}/matrix_add") == sorted(["0,0\t6", "0,1\t8", "1,0\t10", "1,1\t12"])
     assert lines_of(spark, f"{out}/matrix_multiply") == sorted(["0,0\t19", "0,1\t22", "1,0\t43", "1,1\t50"])
+
+
+def test_command_line_runs_a_top_k_job(spark, folder, scratch):
+    from tessera.__main__ import main
+
+    out = os.path.join(scratch, "cli_top")
+    assert main(["top_rated_in_genre", folder, out, "2", "--quarantine", os.path.join(scratch, "q")]) == 0
+    lines = [r.line for r in read_text_lines(spark, out).collect()]
+    assert lines == ["Beta: The Return (1996)\t3.6666666666666665", "Alpha (1995)\t4.5"]
+
+
+def test_every_text_job_runs(spark, folder, scratch):
+    from tessera.plans.text_jobs import TEXT_JOBS, run_text_job
+
+    for job in TEXT_JOBS:
+        run_text_job(spark, job, folder, os.path.join(scratch, job))
+    assert lines_of(spark, os.path.join(scratch, "genre_counts_space_layout")) == sorted(
+        ["Adventure 1", "Animation 1", "Comedy 2", "Fantasy 3"]
+    )
+    assert lines_of(spark, os.path.join(scratch, "matrix_multiply")) == sorted(
+        ["0,0\t19", "0,1\t22", "1,0\t43", "1,1\t50"]
+    )
