@@ -114,3 +114,49 @@ def link_rank(
         ranks = new.drop("_prev")
     adjacency.unpersist()
     return RankResult(ranks.select(F.col("src").alias(node), "rank"), iterations, change)
+
+
+class ComponentResult(NamedTuple):
+    labels: DataFrame
+    iterations: int
+
+
+def connected_components(
+    nodes: DataFrame, links: DataFrame, node: str = "node", max_iterations: int = 1000
+) -> ComponentResult:
+    """Weakly connected components: each node labelled with the smallest node of its component.
+
+    Labels spread along links in both directions; in every iteration a
+    node takes the smallest label among its own and its neighbours'. Like
+    the rank iteration, the current labels are read once per iteration
+    through a join with the links plus one self row per node, summed up per
+    node with a map-side partial minimum, and checkpointed. The iteration
+    stops when no label changes, after about as many rounds as the longest
+    shortest path.
+    """
+    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    selves = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
+    adjacency = (
+        both.withColumn("_self", F.lit(False))
+        .unionByName(selves.withColumn("_self", F.lit(True)))
+        .distinct()
+        .repartition("src")
+        .persist()
+    )
+    labels = nodes.select(F.col(node).alias("src"), F.col(node).alias("label")).checkpoint()
+    iterations = 0
+    while iterations < max_iterations:
+        spread = labels.join(adjacency, "src").select(
+            F.col("dst").alias("src"), "label", F.when(F.col("_self"), F.col("label")).alias("_prev")
+        )
+        new = spread.groupBy("src").agg(F.min("label").alias("label"), F.max("_prev").alias("_prev"))
+        cached = new.persist()
+        new = cached.checkpoint()
+        cached.unpersist()
+        iterations += 1
+        changed = new.where(F.col("label") != F.col("_prev")).limit(1).count()
+        labels = new.drop("_prev")
+        if changed == 0:
+            break
+    adjacency.unpersist()
+    return ComponentResult(labels.select(F.col("src").alias(node), F.col("label").alias("component")), iterations)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import RankResult, degrees, link_rank
+from tessera.operators.graph import RankResult, connected_components, degrees, link_rank
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.relational import avg_by
 from tessera.sources.sinks import write_text
@@ -231,3 +231,18 @@ def related_video_rank(videos: DataFrame, tolerance: float = 1e-8) -> RankResult
 
 def related_video_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_video_rank(_videos(spark, data_dir)).ranks
+
+
+def related_components(videos: DataFrame) -> DataFrame:
+    """Connected groups of the related-video graph (links in either direction) with their sizes.
+
+    One row per group: ``component`` is its smallest video id and
+    ``n_videos`` its number of videos; a video without links is a group of one.
+    """
+    nodes, links = related_graph(videos)
+    labels = connected_components(nodes, links, node="node").labels
+    return labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_videos"))
+
+
+def video_related_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related_components(_videos(spark, data_dir))

@@ -83,3 +83,28 @@ def test_rating_model_beats_the_mean_on_held_out_rows(spark, mid_dir):
     fitted = fit_rating_model(current, rank=8, max_iter=8)
     assert fitted.predictions.count() > 0
     assert fitted.rmse < fitted.baseline_rmse
+
+
+def test_components_match_union_find(spark, small_dir):
+    from tessera.plans.videos import related_components
+
+    videos = read_table(spark, small_dir, "videos")
+    nodes, links = related_graph(videos)
+    parent = {r.node: r.node for r in nodes.collect()}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in links.collect():
+        a, b = find(r.src), find(r.dst)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for v in parent:
+        groups.setdefault(find(v), []).append(v)
+    expected = sorted((min(members), len(members)) for members in groups.values())
+    got = sorted((r.component, r.n_videos) for r in related_components(videos).collect())
+    assert got == expected
