@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 
 def degrees(nodes: DataFrame, links: DataFrame, node: str = "node") -> DataFrame:
     """In- and out-degree of every node (0 when it has no such link)."""
@@ -58,6 +60,7 @@ def link_rank(
     executor never recomputes earlier iterations; the convergence statistics
     are read from the checkpointed ranks.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return RankResult(nodes.select(node, F.lit(0.0).alias("rank")), 0, 0.0)
@@ -134,6 +137,7 @@ def connected_components(
     stops when no label changes, after about as many rounds as the longest
     shortest path.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     selves = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
     adjacency = (

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 
 def _check_k(k: int) -> None:
     if not isinstance(k, int) or k < 1:
@@ -77,6 +79,7 @@ def with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> D
     within its own partition. The per-partition counts are one row per
     partition, so they are broadcast. No step holds all rows in one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -26,9 +26,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a session without a local SparkContext has only the setting
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; fails when the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = _context_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return root.rstrip("/")
@@ -36,14 +43,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder, or a new local one for a local-mode session."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
+    if _context_dir(spark):
+        return checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # without a local SparkContext the setting is all there is
+        return checkpoint_root(spark)
+    if configured:
+        context.setCheckpointDir(configured)
         return checkpoint_root(spark)
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
     return checkpoint_root(spark)
 
 
