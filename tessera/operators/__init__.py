@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame operators: relational, ranking, matrix, sketches, graph and model."""
 
 from tessera.operators.matrix import matrix_add, matrix_multiply, summed_cells
-from tessera.operators.ranking import top_k, top_k_per_group, with_position
+from tessera.operators.ranking import sort_by_key, top_k, top_k_by_avg, top_k_per_group, with_position
 from tessera.operators.relational import (
     at_least,
     avg_by,
@@ -36,7 +36,9 @@ __all__ = [
     "require_fields",
     "sum_by",
     "summed_cells",
+    "sort_by_key",
     "top_k",
+    "top_k_by_avg",
     "top_k_per_group",
     "union_all",
     "with_position",

@@ -93,3 +93,27 @@ def with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> D
     return ordered.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(pos), *cols
     )
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str], sep: str = ",", pos: str = "pos") -> DataFrame:
+    """Rows ordered by the UTF-8 bytes of their rendered key, with a 1-based position.
+
+    The key is the ``keys`` columns written as text and joined by ``sep``, so
+    ``10,0`` comes before ``2,0`` exactly as in sorted text output.
+    """
+    rendered = F.concat_ws(sep, *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    keyed = df.withColumn("_key", rendered)
+    return with_position(keyed, [F.col("_key").asc()], pos=pos).drop("_key")
+
+
+def top_k_by_avg(
+    df: DataFrame, keys: str | Sequence[str], measure: str, k: int, name: str = "avg", round_to: int | None = 6
+) -> DataFrame:
+    """The k groups with the highest mean of ``measure``, in ascending order of mean.
+
+    Groups without a non-null value are not ranked; means equal to
+    ``round_to`` places tie and the smaller key wins (nulls last).
+    """
+    group = [keys] if isinstance(keys, str) else list(keys)
+    means = df.groupBy(*group).agg(F.avg(F.col(measure).cast("double")).alias(name))
+    return top_k(means, k, name, tie_break=group, round_to=round_to)

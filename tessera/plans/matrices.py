@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.matrix import matrix_add, matrix_multiply
-from tessera.operators.ranking import with_position
+from tessera.operators.ranking import sort_by_key
 from tessera.operators.relational import product_by
 from tessera.session import work_dir
 from tessera.sources.sinks import read_text_lines, write_text
@@ -122,9 +122,7 @@ FROM matrix_cells WHERE matrix = 'matrix_b' GROUP BY i, j
 
 def sorted_by_key(cells: DataFrame) -> DataFrame:
     """Cells ordered by the bytes of their rendered key ``i,j``, with 1-based ``pos``."""
-    key = F.concat(F.col("i").cast("string"), F.lit(","), F.col("j").cast("string"))
-    keyed = cells.select("i", "j", "v", key.alias("_key"))
-    return with_position(keyed, [F.col("_key").asc()]).select("pos", "i", "j", "v")
+    return sort_by_key(cells.select("i", "j", "v"), ["i", "j"], ",").select("pos", "i", "j", "v")
 
 
 SORT_BY_KEY_SQL = f"""

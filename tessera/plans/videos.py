@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import RankResult, connected_components, degrees, link_rank
-from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.operators.relational import avg_by
+from tessera.operators.ranking import top_k, top_k_by_avg, top_k_per_group
 from tessera.sources.sinks import write_text
 from tessera.sources.tables import read_table
 
@@ -59,8 +58,7 @@ def top_categories(videos: DataFrame, k: int = 5) -> DataFrame:
     without a non-null rate is not ranked. Means equal to 6 decimal places
     tie and the smaller category wins, null last.
     """
-    means = avg_by(videos, "category", "rate", name="avg_rating")
-    return top_k(means, k, "avg_rating", tie_break=["category"], round_to=6).select("category", "avg_rating")
+    return top_k_by_avg(videos, "category", "rate", k, name="avg_rating").select("category", "avg_rating")
 
 
 TOP_CATEGORIES_SQL = """
@@ -145,8 +143,7 @@ def topk_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_uploaders(videos: DataFrame, k: int = 10) -> DataFrame:
     """The k uploaders with the highest mean rate, in ascending order of mean."""
-    means = avg_by(videos, "uploader", "rate", name="avg_rate")
-    return top_k(means, k, "avg_rate", tie_break=["uploader"], round_to=6).select("uploader", "avg_rate")
+    return top_k_by_avg(videos, "uploader", "rate", k, name="avg_rate").select("uploader", "avg_rate")
 
 
 TOPK_GROUPS_SQL = """

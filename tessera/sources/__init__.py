@@ -9,7 +9,10 @@ from tessera.sources.ingest import (
     parse_products,
     parse_ratings,
     parse_trips,
+    parse_delimited,
     parse_videos,
+    read_delimited,
+    read_matrix,
 )
 from tessera.sources.lines import assign_relations, read_lines, read_relations
 from tessera.sources.sinks import LAYOUTS, read_text_lines, render, write_text
@@ -26,7 +29,10 @@ __all__ = [
     "parse_products",
     "parse_ratings",
     "parse_trips",
+    "parse_delimited",
     "parse_videos",
+    "read_delimited",
+    "read_matrix",
     "read_lines",
     "read_relations",
     "read_table",

@@ -308,3 +308,8 @@ def parse_matrix(lines: DataFrame, on_bad: str = "drop", names: list[str] | None
         _field("_f", 3).try_cast("long").alias("v"),
     )
     return _finish(parsed, reason, ["path", "line_no", "matrix", "i", "j", "v"], on_bad)
+
+
+def read_matrix(spark, folder: str, on_bad: str = "drop") -> DataFrame:
+    """Cells ``[i, j, v]`` of every whitespace-separated matrix file under ``folder``."""
+    return parse_matrix(read_lines(spark, folder), on_bad).good.select("i", "j", "v")
