@@ -137,7 +137,8 @@ def genre_mean_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         pairs.join(per_movie, "movie_id", "left")
         .groupBy("genre")
         .agg(
-            F.countDistinct("movie_id").alias("n_movies"),
+            # the pairs are distinct and the per-movie side has one row per movie
+            F.count(F.lit(1)).alias("n_movies"),
             F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("long").alias("n_ratings"),
             F.sum("sum_rating").alias("_sum"),
         )
@@ -212,7 +213,8 @@ def genre_year_counts(movies: DataFrame) -> DataFrame:
         movie_genres(movies)
         .join(years, "movie_id")
         .groupBy("genre", "year")
-        .agg(F.countDistinct("movie_id").alias("n_movies"))
+        # distinct (movie, genre) pairs meet exactly one year per movie
+        .agg(F.count(F.lit(1)).alias("n_movies"))
     )
 
 
