@@ -1,6 +1,6 @@
 """Command line: run one text-to-text job over a folder of raw input files.
 
-    python -m tessera JOB INPUT OUTPUT [K] [--quarantine DIR]
+    python -m tessera JOB INPUT OUTPUT [K] [--quarantine DIR] [--fail]
 
 JOB is one of the names in ``tessera.plans.text_jobs.TEXT_JOBS``; K is the
 number of results of a top-k job. The session comes from the usual Spark
@@ -24,12 +24,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="output folder for the text result")
     parser.add_argument("k", nargs="?", type=int, default=None, help="result count of a top-k job")
     parser.add_argument("--quarantine", default=None, help="Parquet folder for the bad input lines")
+    parser.add_argument("--fail", action="store_true", help="fail on the first bad input line instead")
     args = parser.parse_args(argv)
     if args.k is not None and args.k < 1:
         parser.error("k must be at least 1")
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)
-    run_text_job(spark, args.job, args.input, args.output, k=args.k, quarantine_dir=args.quarantine)
+    run_text_job(
+        spark, args.job, args.input, args.output, k=args.k, quarantine_dir=args.quarantine,
+        on_bad="fail" if args.fail else "drop",
+    )
     return 0
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_date
 from tessera.functions.text import split_fields, tokens, trim_all
 from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import top_k
@@ -314,14 +315,24 @@ def run_genre_counts_text(
     return result
 
 
-def trips_from_lines(lines: DataFrame, strict_dates: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Parsed report lines and the bad lines; with strict dates a bad date makes a line bad."""
-    ingested = parse_trips(lines, keep_empty=not strict_dates)
+def trips_from_lines(
+    lines: DataFrame, strict_dates: bool = True, on_bad: str = "drop"
+) -> tuple[DataFrame, DataFrame]:
+    """Parsed report lines and the bad lines; with strict dates a bad date makes a line bad.
+
+    In fail mode the first bad line, or with strict dates the first invalid
+    date, fails the job.
+    """
+    ingested = parse_trips(lines, on_bad=on_bad, keep_empty=not strict_dates)
     good, bad = ingested.good, ingested.bad
     if strict_dates:
-        from tessera.functions.dates import parse_date
-
         dated = good.withColumn("_ok", parse_date("trip_date").isNotNull())
+        if on_bad == "fail":
+            guard = F.when(
+                ~F.col("_ok"),
+                F.raise_error(F.concat(F.lit("invalid trip date: "), F.coalesce(F.col("trip_date"), F.lit("null")))),
+            ).otherwise(F.lit(True))
+            dated = dated.where(guard.cast("boolean"))
         bad = bad.unionByName(
             dated.where(~F.col("_ok")).join(lines.select("path", "line_no", "value"), ["path", "line_no"])
             .select("path", "line_no", "value", F.lit("invalid date").alias("reason"))
@@ -344,9 +355,11 @@ WHERE d IS NOT NULL GROUP BY base, day
 """
 
 
-def run_weekday_trips_text(spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str) -> DataFrame:
+def run_weekday_trips_text(
+    spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str, on_bad: str = "drop"
+) -> DataFrame:
     """Weekday trip totals from report text files: ``base,DAY``, a tab, ``trips,vehicles``."""
-    good, bad = trips_from_lines(read_lines(spark, input_dir), strict_dates=True)
+    good, bad = trips_from_lines(read_lines(spark, input_dir), strict_dates=True, on_bad=on_bad)
     result = weekday_trips(good)
     write_text(result, output_dir, "base_day_tab_totals", mode="overwrite")
     bad.write.mode("overwrite").parquet(quarantine_dir)
@@ -387,10 +400,12 @@ def run_weekday_trips_lenient_text(
     return result
 
 
-def top_rated_in_genre_from_lines(lines: DataFrame, k: int = 10, genre: str = "Fantasy") -> DataFrame:
+def top_rated_in_genre_from_lines(
+    lines: DataFrame, k: int = 10, genre: str = "Fantasy", on_bad: str = "drop"
+) -> DataFrame:
     """Top-k movies of a genre from movie-list and rating-log lines, told apart by file name."""
-    movies, _ = movies_from_lines(lines)
-    ratings = parse_ratings(lines).good.select("user_id", "movie_id", "rating", "rated_at")
+    movies, _ = movies_from_lines(lines, on_bad)
+    ratings = parse_ratings(lines, on_bad).good.select("user_id", "movie_id", "rating", "rated_at")
     return top_rated_in_genre(movies, ratings, k=k, genre=genre)
 
 
@@ -409,8 +424,8 @@ ORDER BY round(p.avg_rating, 6) DESC, i.movie_id LIMIT 10
 """
 
 
-def top_categories_from_lines(lines: DataFrame, k: int = 5) -> DataFrame:
-    return top_categories(parse_videos(lines).good, k)
+def top_categories_from_lines(lines: DataFrame, k: int = 5, on_bad: str = "drop") -> DataFrame:
+    return top_categories(parse_videos(lines, on_bad).good, k)
 
 
 def top_categories_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,9 +457,9 @@ SELECT emp_id, salary FROM ({INGEST_EMPLOYEES_SQL}) WHERE salary >= 3500000
 """
 
 
-def top_earners_from_lines(lines: DataFrame, k: int = 3) -> DataFrame:
+def top_earners_from_lines(lines: DataFrame, k: int = 3, on_bad: str = "drop") -> DataFrame:
     """The k best-paid distinct parsed staff records, in ascending order of salary."""
-    staff = parse_employees(lines).good.select("emp_id", "dept_id", "salary", "emp_info")
+    staff = parse_employees(lines, on_bad).good.select("emp_id", "dept_id", "salary", "emp_info")
     return top_k(staff, k, "salary", tie_break=["emp_id", "dept_id", "emp_info"], distinct=True)
 
 
@@ -458,9 +473,9 @@ ORDER BY salary DESC, emp_id, dept_id, emp_info LIMIT 3
 """
 
 
-def product_descriptions_from_lines(lines: DataFrame) -> DataFrame:
-    products = parse_products(lines).good
-    codes = parse_codes(lines).good
+def product_descriptions_from_lines(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
+    products = parse_products(lines, on_bad).good
+    codes = parse_codes(lines, on_bad).good
     return product_descriptions(products, codes)
 
 
@@ -475,8 +490,8 @@ LEFT JOIN (SELECT code, max(description) AS description FROM ({INGEST_CODES_SQL}
 """
 
 
-def matrix_add_from_lines(lines: DataFrame) -> DataFrame:
-    return matrix_add(parse_matrix(lines).good)
+def matrix_add_from_lines(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
+    return matrix_add(parse_matrix(lines, on_bad).good)
 
 
 def matrix_add_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,8 +501,8 @@ def matrix_add_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
 MATRIX_ADD_TEXT_SQL = f"SELECT i, j, CAST(sum(v) AS BIGINT) AS v FROM ({_MATRIX_CELLS_SQL}) GROUP BY i, j"
 
 
-def matrix_multiply_from_lines(lines: DataFrame) -> DataFrame:
-    cells = parse_matrix(lines, names=["matrix_a", "matrix_b"]).good
+def matrix_multiply_from_lines(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
+    cells = parse_matrix(lines, on_bad, names=["matrix_a", "matrix_b"]).good
     a = cells.where(F.col("matrix") == "matrix_a")
     b = cells.where(F.col("matrix") == "matrix_b")
     return matrix_multiply(a, b)
@@ -551,37 +566,40 @@ def run_text_pipeline_outputs(spark: SparkSession, input_dir: str, output_dir: s
 # write mode, and a function giving the order of the written lines, or None
 # for any order).
 TEXT_JOBS = {
-    "genre_counts": (lambda lines, k: genre_counts_from_lines(lines), "genre_tab_count", "overwrite", None),
+    "genre_counts": (lambda lines, k, bad: genre_counts_from_lines(lines, bad), "genre_tab_count", "overwrite", None),
     "genre_counts_space_layout": (
-        lambda lines, k: genre_counts_from_lines(lines), "genre_space_count", "errorifexists", None
+        lambda lines, k, bad: genre_counts_from_lines(lines, bad), "genre_space_count", "errorifexists", None
     ),
     "weekday_trips": (
-        lambda lines, k: weekday_trips(trips_from_lines(lines, strict_dates=True)[0]),
+        lambda lines, k, bad: weekday_trips(trips_from_lines(lines, strict_dates=True, on_bad=bad)[0]),
         "base_day_tab_totals", "overwrite", None,
     ),
     "weekday_trips_lenient": (
-        lambda lines, k: weekday_trips_lenient(trips_from_lines(lines, strict_dates=False)[0]),
+        lambda lines, k, bad: weekday_trips_lenient(trips_from_lines(lines, strict_dates=False, on_bad=bad)[0]),
         "base_day_tuple", "errorifexists", None,
     ),
     "top_rated_in_genre": (
-        lambda lines, k: top_rated_in_genre_from_lines(lines, k or 10),
+        lambda lines, k, bad: top_rated_in_genre_from_lines(lines, k or 10, on_bad=bad),
         "title_tab_mean", "overwrite", lambda: [F.round("avg_rating", 6).asc(), F.col("movie_id").desc()],
     ),
     "top_categories": (
-        lambda lines, k: top_categories_from_lines(lines, k or 5),
+        lambda lines, k, bad: top_categories_from_lines(lines, k or 5, on_bad=bad),
         "category_tab_mean", "overwrite",
         lambda: [F.round("avg_rating", 6).asc(), F.col("category").desc_nulls_first()],
     ),
-    "high_earners": (lambda lines, k: high_earners_from_lines(lines), "id_salary_tab", "overwrite", None),
+    "high_earners": (lambda lines, k, bad: high_earners_from_lines(lines, bad), "id_salary_tab", "overwrite", None),
     "top_earners": (
-        lambda lines, k: top_earners_from_lines(lines, k or 3),
+        lambda lines, k, bad: top_earners_from_lines(lines, k or 3, on_bad=bad),
         "staff_record", "overwrite", lambda: [F.col("salary").asc(), F.col("emp_id").desc()],
     ),
     "product_descriptions": (
-        lambda lines, k: product_descriptions_from_lines(lines), "product_tab_price_description", "overwrite", None
+        lambda lines, k, bad: product_descriptions_from_lines(lines, on_bad=bad),
+        "product_tab_price_description", "overwrite", None,
+    ),
+    "matrix_add": (lambda lines, k, bad: matrix_add_from_lines(lines, on_bad=bad), "cell_tab_value", "overwrite", None),
+    "matrix_multiply": (
+        lambda lines, k, bad: matrix_multiply_from_lines(lines, on_bad=bad), "cell_tab_value", "overwrite", None
     ),
-    "matrix_add": (lambda lines, k: matrix_add_from_lines(lines), "cell_tab_value", "overwrite", None),
-    "matrix_multiply": (lambda lines, k: matrix_multiply_from_lines(lines), "cell_tab_value", "overwrite", None),
 }
 
 
@@ -592,14 +610,16 @@ def run_text_job(
     output_dir: str,
     k: int | None = None,
     quarantine_dir: str | None = None,
+    on_bad: str = "drop",
 ) -> DataFrame:
     """Run one of :data:`TEXT_JOBS` from the raw files under ``input_dir`` to text in ``output_dir``.
 
-    Bad input lines go to a Parquet quarantine table when ``quarantine_dir`` is given.
+    Bad input lines go to a Parquet quarantine table when ``quarantine_dir``
+    is given; with ``on_bad="fail"`` the first bad line fails the job.
     """
     compute, layout, mode, order_by = TEXT_JOBS[job]
     lines = read_lines(spark, input_dir)
-    result = compute(lines, k)
+    result = compute(lines, k, on_bad)
     write_text(result, output_dir, layout, mode=mode, order_by=order_by() if order_by else None)
     if quarantine_dir is not None:
         bad_lines(lines).write.mode("overwrite").parquet(quarantine_dir)

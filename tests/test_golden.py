@@ -134,3 +134,19 @@ def test_every_text_job_runs(spark, folder, scratch):
     assert lines_of(spark, os.path.join(scratch, "matrix_multiply")) == sorted(
         ["0,0\t19", "0,1\t22", "1,0\t43", "1,1\t50"]
     )
+
+
+def test_trip_text_job_quarantines_or_fails_on_bad_lines(spark, scratch):
+    from tessera.plans.text_jobs import run_text_job, run_weekday_trips_text
+
+    root = os.path.join(scratch, "trips_in")
+    os.makedirs(root)
+    with open(os.path.join(root, "trips.csv"), "w", encoding="utf-8") as f:
+        f.write("base,date,vehicles,trips\nB001,1/1/2015,10,100\nB001,2/30/2015,1,1\n")
+    out, bad = os.path.join(scratch, "t_out"), os.path.join(scratch, "t_bad")
+    run_weekday_trips_text(spark, root, out, bad)
+    assert lines_of(spark, out) == ["B001,THR\t100,10"]
+    reasons = sorted((r.line_no, r.reason) for r in spark.read.parquet(bad).collect())
+    assert reasons == [(1, "bad vehicles"), (3, "invalid date")]
+    with pytest.raises(Exception):
+        run_text_job(spark, "weekday_trips", root, os.path.join(scratch, "t_fail"), on_bad="fail")
