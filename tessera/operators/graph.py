@@ -44,6 +44,7 @@ def link_rank(
     damping: float = 0.85,
     tolerance: float = 1e-8,
     max_iterations: int = 1000,
+    checkpoint_every: int = 5,
 ) -> RankResult:
     """Stationary rank with uniform teleport and dangling mass spread evenly.
 
@@ -55,10 +56,10 @@ def link_rank(
 
     Each iteration has one shuffle: the ranks are joined with the adjacency
     and the contributions are summed per target with a map-side partial
-    sum. The new ranks are checkpointed to the shared checkpoint folder,
-    which keeps the plan from growing with the iterations and means a lost
-    executor never recomputes earlier iterations; the convergence statistics
-    are read from the checkpointed ranks.
+    sum. The new ranks are kept in executor storage, and every
+    ``checkpoint_every`` iterations checkpointed to the shared checkpoint
+    folder, which bounds both the plan and what a lost executor has to
+    recompute to that many iterations.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     n_nodes = nodes.count()
@@ -86,7 +87,7 @@ def link_rank(
         .checkpoint()
     )
     dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
-    iterations, change = 0, float("inf")
+    iterations, change, previous = 0, float("inf"), None
     while iterations < max_iterations and change >= tolerance:
         spread = ranks.join(adjacency, "src").select(
             F.col("dst").alias("src"),
@@ -103,18 +104,25 @@ def link_rank(
             "_prev",
         )
         iterations += 1
-        # Persisted first, so writing the checkpoint reads the computed
-        # partitions instead of computing them a second time.
+        # Kept in executor storage; every few iterations also checkpointed,
+        # which writes the stored partitions and cuts the lineage.
         cached = new.persist()
-        new = cached.checkpoint()
-        cached.unpersist()
+        if iterations % checkpoint_every == 0:
+            new = cached.checkpoint()
+        else:
+            new = cached
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("change"),
             F.sum(F.when(F.col("_dangling"), F.col("rank"))).alias("dangling"),
         ).first()
         change = float(stats["change"])
         dangling_mass = float(stats["dangling"] or 0.0)
+        if previous is not None:
+            previous.unpersist()
+        previous = cached
         ranks = new.drop("_prev")
+    if previous is not None:
+        previous.unpersist()
     adjacency.unpersist()
     return RankResult(ranks.select(F.col("src").alias(node), "rank"), iterations, change)
 
@@ -125,15 +133,16 @@ class ComponentResult(NamedTuple):
 
 
 def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str = "node", max_iterations: int = 1000
+    nodes: DataFrame, links: DataFrame, node: str = "node", max_iterations: int = 1000, checkpoint_every: int = 5
 ) -> ComponentResult:
     """Weakly connected components: each node labelled with the smallest node of its component.
 
     Labels spread along links in both directions; in every iteration a
     node takes the smallest label among its own and its neighbours'. Like
     the rank iteration, the current labels are read once per iteration
-    through a join with the links plus one self row per node, summed up per
-    node with a map-side partial minimum, and checkpointed. The iteration
+    through a join with the links plus one self row per node, reduced per
+    node with a map-side partial minimum, kept in executor storage and
+    checkpointed every ``checkpoint_every`` iterations. The iteration
     stops when no label changes, after about as many rounds as the longest
     shortest path.
     """
@@ -148,19 +157,24 @@ def connected_components(
         .persist()
     )
     labels = nodes.select(F.col(node).alias("src"), F.col(node).alias("label")).checkpoint()
-    iterations = 0
+    iterations, previous = 0, None
     while iterations < max_iterations:
         spread = labels.join(adjacency, "src").select(
             F.col("dst").alias("src"), "label", F.when(F.col("_self"), F.col("label")).alias("_prev")
         )
         new = spread.groupBy("src").agg(F.min("label").alias("label"), F.max("_prev").alias("_prev"))
         cached = new.persist()
-        new = cached.checkpoint()
-        cached.unpersist()
         iterations += 1
+        new = cached.checkpoint() if iterations % checkpoint_every == 0 else cached
         changed = new.where(F.col("label") != F.col("_prev")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = cached
         labels = new.drop("_prev")
         if changed == 0:
             break
+    result = labels.select(F.col("src").alias(node), F.col("label").alias("component")).checkpoint()
+    if previous is not None:
+        previous.unpersist()
     adjacency.unpersist()
-    return ComponentResult(labels.select(F.col("src").alias(node), F.col("label").alias("component")), iterations)
+    return ComponentResult(result, iterations)
