@@ -121,10 +121,11 @@ def link_rank(
             previous.unpersist()
         previous = cached
         ranks = new.drop("_prev")
+    result = ranks.select(F.col("src").alias(node), "rank").checkpoint()
     if previous is not None:
         previous.unpersist()
     adjacency.unpersist()
-    return RankResult(ranks.select(F.col("src").alias(node), "rank"), iterations, change)
+    return RankResult(result, iterations, change)
 
 
 class ComponentResult(NamedTuple):
