@@ -118,3 +118,29 @@ def test_keyed_table_of_an_empty_stream_reads_as_empty(spark, small_dir, scratch
     result = table.read(spark)
     assert result.count() == 0
     assert result.columns == ["genre", "n"]
+
+
+def test_daily_windows_count_rows_that_arrive_late(spark, scratch):
+    import datetime as dt
+
+    from tessera.streaming.jobs import ratings_daily_window_stream
+
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp"
+    day = dt.datetime(2025, 3, 1, 12, 0, 0)
+    first = [(1, 1, 4.0, day), (2, 1, None, day + dt.timedelta(days=40))]
+    # made-up rows that arrive in a later file but carry an earlier event time
+    later = [(3, 2, 2.0, day + dt.timedelta(hours=1)), (4, 2, 5.0, day + dt.timedelta(days=41)), (5, 3, 1.0, None)]
+    source = os.path.join(scratch, "src")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(scratch, "f1"))
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(os.path.join(scratch, "f2"))
+    land([os.path.join(scratch, "f1", f) for f in os.listdir(os.path.join(scratch, "f1")) if f.endswith(".parquet")], source)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    ratings_daily_window_stream(spark, source, table, ckpt)
+    land([os.path.join(scratch, "f2", f) for f in os.listdir(os.path.join(scratch, "f2")) if f.endswith(".parquet")], source)
+    result = ratings_daily_window_stream(spark, source, table, ckpt).read(spark)
+    got = {r.window_start.date(): (r.n_rows, r.n_rated, r.avg_rating) for r in result.collect()}
+    assert got == {
+        dt.date(2025, 3, 1): (2, 2, 3.0),
+        dt.date(2025, 4, 10): (1, 0, None),
+        dt.date(2025, 4, 11): (1, 1, 5.0),
+    }
