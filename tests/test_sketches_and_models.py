@@ -108,3 +108,20 @@ def test_components_match_union_find(spark, small_dir):
     expected = sorted((min(members), len(members)) for members in groups.values())
     got = sorted((r.component, r.n_videos) for r in related_components(videos).collect())
     assert got == expected
+
+
+def test_rating_model_takes_ids_beyond_32_bits(spark):
+    import random
+
+    rng = random.Random(3)
+    base = 5_000_000_000
+    # made-up ratings: user taste follows movie parity so there is structure to learn
+    rows = [
+        (base + u, base * 2 + m, float(4 if (u + m) % 2 == 0 else 2) + rng.choice([0.0, 0.5]))
+        for u in range(40) for m in range(30) if rng.random() < 0.6
+    ]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    fitted = fit_rating_model(ratings, rank=4, max_iter=8)
+    got = fitted.predictions.select("user_id", "movie_id").collect()
+    assert got and all(r.user_id >= base and r.movie_id >= 2 * base for r in got)
+    assert fitted.rmse < fitted.baseline_rmse
