@@ -59,3 +59,30 @@ def test_sink_refuses_existing_folder_and_overwrite_replaces(spark, scratch):
     write_text(second, out, "cell_tab_value", mode="overwrite")
     assert [r.line for r in read_text_lines(spark, out).collect()] == ["2,0\t"]
     assert not [f for f in os.listdir(out) if f.startswith("_temporary")]
+
+
+def test_rerun_after_a_stopped_run_leaves_one_complete_copy(spark, small_dir, scratch):
+    from tessera.plans.movies import genre_counts_query, run_genre_counts
+
+    out = os.path.join(scratch, "genres")
+    # what a stopped run can leave behind: a stray part file and uncommitted task output
+    os.makedirs(os.path.join(out, "_temporary", "0"))
+    write_file(os.path.join(out, "part-00000-stopped.txt"), ["stale\t1"])
+    write_file(os.path.join(out, "_temporary", "0", "part-00001.txt"), ["half\t2"])
+    run_genre_counts(spark, small_dir, out, mode="overwrite")
+    expected = sorted(f"{r.genre}\t{r.n}" for r in genre_counts_query(spark, small_dir).collect())
+    assert sorted(r.line for r in read_text_lines(spark, out).collect()) == expected
+    run_genre_counts(spark, small_dir, out, mode="overwrite")
+    assert sorted(r.line for r in read_text_lines(spark, out).collect()) == expected
+    assert not os.path.exists(os.path.join(out, "_temporary"))
+
+
+def test_refusing_layout_leaves_an_existing_folder_untouched(spark, small_dir, scratch):
+    from tessera.plans.movies import run_genre_counts
+
+    out = os.path.join(scratch, "space")
+    run_genre_counts(spark, small_dir, out, layout="genre_space_count", mode="errorifexists")
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception):
+        run_genre_counts(spark, small_dir, out, layout="genre_space_count", mode="errorifexists")
+    assert sorted(os.listdir(out)) == before
