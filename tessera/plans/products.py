@@ -131,3 +131,38 @@ FROM (SELECT product_id, regexp_replace(price, '^[\\x00-\\x20]+|[\\x00-\\x20]+$'
 
 def fn_parse_numbers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_prices(_tables(spark, data_dir)[0])
+
+
+def price_stats_by_description(products: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per description (after the lookup, '' when a code finds none): products and price range.
+
+    ``n_products`` counts every product row; ``n_priced``, ``min_price``,
+    ``max_price`` and ``avg_price`` use the prices that read as decimal
+    numbers. The lookup runs first, then one grouped aggregate combined per
+    task before its shuffle.
+    """
+    described = product_descriptions(products, codes).withColumn("_price", to_double("price"))
+    return described.groupBy("description").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.count("_price").alias("n_priced"),
+        F.min("_price").alias("min_price"),
+        F.max("_price").alias("max_price"),
+        F.avg("_price").alias("avg_price"),
+    )
+
+
+PRODUCT_PRICE_STATS_SQL = f"""
+SELECT description, CAST(count(*) AS BIGINT) AS n_products, CAST(count(p) AS BIGINT) AS n_priced,
+       min(p) AS min_price, max(p) AS max_price, avg(p) AS avg_price
+FROM (SELECT d.description,
+             CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(t AS DOUBLE) END AS p
+      FROM ({PRODUCT_DESCRIPTIONS_SQL}) d
+      JOIN (SELECT product_id, regexp_replace(price, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t
+            FROM products) q ON d.product_id = q.product_id)
+GROUP BY description
+"""
+
+
+def product_price_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_stats_by_description(*_tables(spark, data_dir))

@@ -58,6 +58,7 @@ CASES = [
     (products.products_without_code_query, products.PRODUCTS_WITHOUT_CODE_SQL),
     (products.code_conflicts_query, products.CODE_CONFLICTS_SQL),
     (products.fn_parse_numbers_query, products.FN_PARSE_NUMBERS_SQL),
+    (products.product_price_stats_query, products.PRODUCT_PRICE_STATS_SQL),
     (matrices.matrix_add_query, matrices.MATRIX_ADD_SQL),
     (matrices.matrix_add_files_query, matrices.MATRIX_ADD_FILES_SQL),
     (matrices.matrix_multiply_query, matrices.MATRIX_MULTIPLY_SQL),
