@@ -7,6 +7,7 @@ number within the file and the line without its line break.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ LINE_COLUMNS = ["path", "file_name", "line_no", "value"]
 
 def _folder_prefix_pattern(folder: str) -> str:
     """Regex matching a file URI up to and including the input folder."""
-    tail = folder.rstrip("/")
-    if "://" in tail:
-        tail = tail.split("://", 1)[1]
-    tail = tail.lstrip("/")
-    return r"^.*?" + re.escape(tail) + r"/"
+    if "://" in folder:
+        tail = folder.split("://", 1)[1]
+    elif folder.startswith("file:"):
+        tail = folder[len("file:"):]
+    else:
+        tail = os.path.abspath(folder)
+    tail = tail.rstrip("/").lstrip("/").replace(" ", "%20")
+    return r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + re.escape(tail) + r"/"
 
 
 def raw_line_columns(reader_df: DataFrame) -> DataFrame:
@@ -57,9 +61,7 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
     numbered = rows.join(F.broadcast(offsets), ["_file", "_block"])
-    rel_path = F.regexp_replace(
-        F.regexp_replace(F.col("_file"), _folder_prefix_pattern(folder), ""), "%20", " "
-    )
+    rel_path = F.regexp_replace(F.regexp_replace(F.col("_file"), _folder_prefix_pattern(folder), ""), "%20", " ")
     return numbered.select(
         rel_path.alias("path"),
         "file_name",
@@ -68,8 +70,14 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def resolve_folder(folder: str) -> str:
+    """A local folder without a scheme as an absolute path; URIs unchanged."""
+    return folder if (":/" in folder or folder.startswith("file:")) else os.path.abspath(folder)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, in every subfolder, numbered per file."""
+    folder = resolve_folder(folder)
     reader = spark.read.option("recursiveFileLookup", "true").text(folder)
     return number_lines(raw_line_columns(reader), folder)
 

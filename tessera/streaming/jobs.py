@@ -26,7 +26,7 @@ from tessera.plans.movies import genre_counts
 from tessera.plans.staff import high_earners
 from tessera.session import work_dir
 from tessera.sources.ingest import QUARANTINE_COLUMNS, parse_ratings
-from tessera.sources.lines import number_lines, raw_line_columns
+from tessera.sources.lines import number_lines, raw_line_columns, resolve_folder
 from tessera.sources.tables import table_path
 
 EPOCH = "_epoch"
@@ -221,6 +221,7 @@ def ingest_ratings_stream(
     table, each in the batch's own epoch partition; the stream checkpoint
     records which files were taken, so a file is taken once across restarts.
     """
+    folder = resolve_folder(folder)
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "ratings.dat")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

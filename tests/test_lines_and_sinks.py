@@ -86,3 +86,13 @@ def test_refusing_layout_leaves_an_existing_folder_untouched(spark, small_dir, s
     with pytest.raises(Exception):
         run_genre_counts(spark, small_dir, out, layout="genre_space_count", mode="errorifexists")
     assert sorted(os.listdir(out)) == before
+
+
+def test_relative_and_uri_folders_give_the_same_paths(spark, scratch):
+    write_file(os.path.join(scratch, "with space", "in", "a", "x.txt"), ["one", "two"])
+    absolute = os.path.join(scratch, "with space", "in")
+    expected = [("a/x.txt", "x.txt", 1, "one"), ("a/x.txt", "x.txt", 2, "two")]
+    assert sorted(tuple(r) for r in read_lines(spark, absolute).collect()) == expected
+    assert sorted(tuple(r) for r in read_lines(spark, "file://" + absolute).collect()) == expected
+    relative = os.path.relpath(absolute)
+    assert sorted(tuple(r) for r in read_lines(spark, relative).collect()) == expected
