@@ -144,3 +144,14 @@ def test_daily_windows_count_rows_that_arrive_late(spark, scratch):
         dt.date(2025, 4, 10): (1, 0, None),
         dt.date(2025, 4, 11): (1, 1, 5.0),
     }
+
+
+def test_keyed_table_replays_and_later_epochs(spark, scratch):
+    from tessera.streaming.jobs import KeyedTable
+
+    table = KeyedTable(os.path.join(scratch, "keyed"), ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    table.write_batch(first, 0)
+    table.write_batch(first, 0)  # a replayed epoch replaces its own partition
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
