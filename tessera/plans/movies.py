@@ -486,7 +486,7 @@ def top_rated_in_genre(movies: DataFrame, ratings: DataFrame, k: int = 10, genre
 
 
 TOP_RATED_IN_GENRE_SQL = """
-WITH ids AS (
+SELECT * FROM (WITH ids AS (
   SELECT DISTINCT movie_id FROM movies
   WHERE coalesce(list_contains(list_filter(string_split(genres, '|'), lambda x: x <> ''), 'Fantasy'), false)
 ), titles AS (SELECT movie_id, max(title) AS title FROM movies GROUP BY movie_id),
@@ -494,6 +494,7 @@ per_movie AS (SELECT movie_id, avg(rating) AS avg_rating FROM ratings GROUP BY m
 SELECT i.movie_id, t.title, p.avg_rating
 FROM ids i JOIN titles t ON i.movie_id = t.movie_id JOIN per_movie p ON p.movie_id = i.movie_id
 ORDER BY round(p.avg_rating, 6) DESC, i.movie_id LIMIT 10
+) ORDER BY round(avg_rating, 6) ASC, movie_id DESC
 """
 
 

@@ -73,8 +73,9 @@ def top_earners(staff: DataFrame, k: int = 3) -> DataFrame:
 
 
 TOP_EARNERS_SQL = """
-SELECT * FROM (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM employees WHERE salary IS NOT NULL)
+SELECT * FROM (SELECT * FROM (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM employees WHERE salary IS NOT NULL)
 ORDER BY salary DESC, emp_id, dept_id NULLS LAST, emp_info NULLS LAST LIMIT 3
+) ORDER BY salary ASC, emp_id DESC, dept_id DESC NULLS FIRST, emp_info DESC NULLS FIRST
 """
 
 

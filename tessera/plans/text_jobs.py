@@ -414,13 +414,14 @@ def top_rated_in_genre_text_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 TOP_RATED_IN_GENRE_TEXT_SQL = f"""
-WITH m AS ({INGEST_MOVIES_SQL}), r AS ({INGEST_RATINGS_SQL}),
+SELECT * FROM (WITH m AS ({INGEST_MOVIES_SQL}), r AS ({INGEST_RATINGS_SQL}),
 ids AS (SELECT DISTINCT movie_id FROM m WHERE list_contains(genres, 'Fantasy')),
 titles AS (SELECT movie_id, max(title) AS title FROM m GROUP BY movie_id),
 per_movie AS (SELECT movie_id, avg(rating) AS avg_rating FROM r GROUP BY movie_id HAVING count(rating) > 0)
 SELECT i.movie_id, t.title, p.avg_rating
 FROM ids i JOIN titles t ON i.movie_id = t.movie_id JOIN per_movie p ON p.movie_id = i.movie_id
 ORDER BY round(p.avg_rating, 6) DESC, i.movie_id LIMIT 10
+) ORDER BY round(avg_rating, 6) ASC, movie_id DESC
 """
 
 
@@ -433,8 +434,9 @@ def top_categories_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_CATEGORIES_TEXT_SQL = f"""
-SELECT category, avg(rate) AS avg_rating FROM ({INGEST_VIDEOS_SQL}) GROUP BY category HAVING count(rate) > 0
+SELECT * FROM (SELECT category, avg(rate) AS avg_rating FROM ({INGEST_VIDEOS_SQL}) GROUP BY category HAVING count(rate) > 0
 ORDER BY round(avg(rate), 6) DESC, category ASC NULLS LAST LIMIT 5
+) ORDER BY round(avg_rating, 6) ASC, category DESC NULLS FIRST
 """
 
 
@@ -468,8 +470,9 @@ def top_earners_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_EARNERS_TEXT_SQL = f"""
-SELECT * FROM (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM ({INGEST_EMPLOYEES_SQL}))
+SELECT * FROM (SELECT * FROM (SELECT DISTINCT emp_id, dept_id, salary, emp_info FROM ({INGEST_EMPLOYEES_SQL}))
 ORDER BY salary DESC, emp_id, dept_id, emp_info LIMIT 3
+) ORDER BY salary ASC, emp_id DESC, dept_id DESC, emp_info DESC
 """
 
 

@@ -62,8 +62,9 @@ def top_categories(videos: DataFrame, k: int = 5) -> DataFrame:
 
 
 TOP_CATEGORIES_SQL = """
-SELECT category, avg(rate) AS avg_rating FROM videos GROUP BY category HAVING count(rate) > 0
+SELECT * FROM (SELECT category, avg(rate) AS avg_rating FROM videos GROUP BY category HAVING count(rate) > 0
 ORDER BY round(avg(rate), 6) DESC, category ASC NULLS LAST LIMIT 5
+) ORDER BY round(avg_rating, 6) ASC, category DESC NULLS FIRST
 """
 
 
@@ -132,8 +133,9 @@ def most_viewed_records(videos: DataFrame, k: int = 10) -> DataFrame:
 
 
 TOPK_ROWS_SQL = """
-SELECT video_id, age, category, views FROM videos
+SELECT * FROM (SELECT video_id, age, category, views FROM videos
 ORDER BY views DESC, video_id, age, category NULLS LAST LIMIT 10
+) ORDER BY views ASC, video_id DESC, age DESC, category DESC NULLS FIRST
 """
 
 
@@ -147,8 +149,9 @@ def top_uploaders(videos: DataFrame, k: int = 10) -> DataFrame:
 
 
 TOPK_GROUPS_SQL = """
-SELECT uploader, avg(rate) AS avg_rate FROM videos GROUP BY uploader HAVING count(rate) > 0
+SELECT * FROM (SELECT uploader, avg(rate) AS avg_rate FROM videos GROUP BY uploader HAVING count(rate) > 0
 ORDER BY round(avg(rate), 6) DESC, uploader LIMIT 10
+) ORDER BY round(avg_rate, 6) ASC, uploader DESC
 """
 
 
