@@ -129,6 +129,7 @@ SORT_BY_KEY_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY CAST(CAST(i AS VARCHAR) || ',' || CAST(j AS VARCHAR) AS BLOB)) AS BIGINT) AS pos,
        i, j, v
 FROM ({MATRIX_ADD_FILES_SQL})
+ORDER BY pos
 """
 
 
