@@ -218,3 +218,30 @@ def all_trip_reports(trips: DataFrame, lines: DataFrame) -> DataFrame:
 
 def union_inputs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_trip_reports(_trips(spark, data_dir), read_table(spark, data_dir, "text_lines"))
+
+
+def base_daily_anomalies(trips: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Reports whose trips per vehicle stray from their base's median by more than ``factor``.
+
+    Only reports with a strict date, a positive vehicle count and a trip
+    count take part. The median per base is a quantile sketch (rank error at
+    most n/10 000), merged across tasks, so a base holding a tenth of all
+    reports is never sorted in one task; the one-row-per-base medians are then
+    joined back. A report is kept when its ratio is above ``factor`` times the
+    median or below the median divided by ``factor``.
+    """
+    valid = (
+        trips.withColumn("date", parse_date("trip_date"))
+        .where(F.col("date").isNotNull() & (F.col("vehicles") > 0) & F.col("trips").isNotNull())
+        .withColumn("ratio", F.col("trips").cast("double") / F.col("vehicles").cast("double"))
+    )
+    medians = valid.groupBy("base").agg(F.percentile_approx("ratio", 0.5, 10_000).alias("base_median"))
+    scored = valid.join(medians, "base").withColumn(
+        "deviation", F.when(F.col("base_median") > 0, F.col("ratio") / F.col("base_median"))
+    )
+    strays = (F.col("deviation") > F.lit(factor)) | (F.col("deviation") < F.lit(1.0 / factor))
+    return scored.where(strays).select("base", "date", "trips", "vehicles", "ratio", "base_median", "deviation")
+
+
+def base_daily_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return base_daily_anomalies(_trips(spark, data_dir))

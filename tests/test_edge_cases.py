@@ -201,3 +201,37 @@ def test_strict_prices_fail_only_on_values_that_are_not_numbers(spark):
     bad = spark.createDataFrame([("p1", "127"), ("p2", "N/A")], "product_id string, price string")
     with pytest.raises(Exception, match="not a number"):
         parsed_prices(bad, strict=True).collect()
+
+
+def test_base_anomalies_against_a_brute_force_median(spark, small_dir):
+    import math
+
+    from tessera.plans.trips import base_daily_anomalies
+    from tessera.sources.tables import read_table
+
+    trips = read_table(spark, small_dir, "trips")
+    got = base_daily_anomalies(trips).collect()
+    rows = [
+        r for r in trips.collect()
+        if r.trip_date is not None and r.vehicles is not None and r.vehicles > 0 and r.trips is not None
+    ]
+    from tessera.functions.dates import STRICT_MDY
+    import datetime as dt
+    import re
+
+    ratios = {}
+    for r in rows:
+        m = re.match(STRICT_MDY, r.trip_date)
+        if not m:
+            continue
+        try:
+            dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+        except ValueError:
+            continue
+        ratios.setdefault(r.base, []).append(r.trips / r.vehicles)
+    for base, values in ratios.items():
+        values.sort()
+        median = values[math.ceil(0.5 * len(values)) - 1]
+        expected = sum(1 for v in values if v > 2 * median or v < median / 2)
+        assert sum(1 for g in got if g.base == base) == expected
+        assert all(g.base_median == median for g in got if g.base == base)
