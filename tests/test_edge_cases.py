@@ -204,23 +204,20 @@ def test_strict_prices_fail_only_on_values_that_are_not_numbers(spark):
 
 
 def test_base_anomalies_against_a_brute_force_median(spark, small_dir):
+    import datetime as dt
     import math
+    import re
 
+    from tessera.functions.dates import STRICT_MDY
     from tessera.plans.trips import base_daily_anomalies
     from tessera.sources.tables import read_table
 
     trips = read_table(spark, small_dir, "trips")
     got = base_daily_anomalies(trips).collect()
-    rows = [
-        r for r in trips.collect()
-        if r.trip_date is not None and r.vehicles is not None and r.vehicles > 0 and r.trips is not None
-    ]
-    from tessera.functions.dates import STRICT_MDY
-    import datetime as dt
-    import re
-
     ratios = {}
-    for r in rows:
+    for r in trips.collect():
+        if r.trip_date is None or r.vehicles is None or r.vehicles <= 0 or r.trips is None:
+            continue
         m = re.match(STRICT_MDY, r.trip_date)
         if not m:
             continue
