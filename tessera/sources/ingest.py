@@ -3,9 +3,9 @@
 Each parser takes a lines relation ``[path, file_name, line_no, value]``,
 applies a fixed schema (no inference) and returns an :class:`Ingested` pair:
 the good rows, and the bad lines ``[path, line_no, value, reason]`` set
-aside for a quarantine table. With ``on_bad="fail"`` the good relation holds
-a check that fails the job on the first bad line it meets; the check sits in
-a filter, so column pruning cannot remove it.
+aside for a quarantine table. With ``on_bad="fail"`` every value of the good
+relation carries a check that fails the job on the first bad line it meets,
+so neither column pruning nor a reordered filter can skip it.
 """
 
 from __future__ import annotations
@@ -62,11 +62,15 @@ def _finish(
                     F.col("value"),
                 )
             ),
-        ).otherwise(F.lit(True))
-        good = tagged.where(check.cast("boolean") & ok)
+        ).otherwise(F.lit(True)).cast("boolean")
+        # Every value of a line carries the check, so whatever later filter
+        # the optimizer evaluates first (including inferred null checks) reads
+        # through it and a bad line fails the job.
+        guarded = tagged.select(*[F.when(check, F.col(c)).alias(c) for c in [*columns, "reason"]])
+        good = guarded.where(F.col("reason").isNull()).select(*columns)
     else:
-        good = tagged.where(ok)
-    return Ingested(good.select(*columns), tagged.where(~ok).select(*QUARANTINE_COLUMNS))
+        good = tagged.where(ok).select(*columns)
+    return Ingested(good, tagged.where(~ok).select(*QUARANTINE_COLUMNS))
 
 
 def parse_delimited(

@@ -150,3 +150,18 @@ def test_trip_text_job_quarantines_or_fails_on_bad_lines(spark, scratch):
     assert reasons == [(1, "bad vehicles"), (3, "invalid date")]
     with pytest.raises(Exception):
         run_text_job(spark, "weekday_trips", root, os.path.join(scratch, "t_fail"), on_bad="fail")
+
+
+def test_command_line_fail_mode_stops_on_a_bad_line(spark, scratch):
+    from tessera.__main__ import main
+
+    root = os.path.join(scratch, "bad_staff")
+    os.makedirs(root)
+    # made-up staff lines, one with a salary that is not a number
+    with open(os.path.join(root, "employees.txt"), "w", encoding="utf-8") as f:
+        f.write("1|D1|4000000|ann\n2|D1|n/a|bo\n")
+    out = os.path.join(scratch, "he")
+    assert main(["high_earners", root, out]) == 0
+    assert lines_of(spark, out) == ["1|4000000\t"]
+    with pytest.raises(Exception):
+        main(["high_earners", root, os.path.join(scratch, "he_fail"), "--fail"])
