@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than these, the ASCII blanks.
@@ -59,3 +60,21 @@ def range_code(value: Column, edges: Sequence) -> Column:
         F.lit(0),
         lambda low, step: F.when(F.get(table, low + step - 1) <= value, low + step).otherwise(low),
     )
+
+
+def running_start(rows: DataFrame, group: str, amount: str, order: Sequence[str]) -> DataFrame:
+    """Add ``start``: the sum of ``amount`` over the rows laid before each row of its group.
+
+    A group is cut into about as many parts as a part has rows, by a hash of
+    the ``order`` columns, so that the running sums of a group with most of
+    the rows are spread over many tasks. The order columns must tell rows apart.
+    """
+    parts = max(1, isqrt(rows.count()))
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    totals = spread.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(F.sum(amount).alias("_sum"))
+    before = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_group", "_of", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = spread.withColumn("_earlier", F.coalesce(F.sum(amount).over(within), F.lit(0)))
+    joined = placed.join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
+    return joined.select(*rows.columns, (F.col("_offset") + F.col("_earlier")).alias("start"))

@@ -9,12 +9,10 @@ is used up completely before any of its blocks repeats.
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import BLANK, word_count
+from tessera.llm.columns import BLANK, running_start, word_count
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.tables import read_table
 
@@ -68,31 +66,6 @@ def permuted_index(index: Column, size: Column, key: list[Column], rounds: int =
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap_or_not)
 
 
-def stream_places(rows: DataFrame) -> DataFrame:
-    """Add ``start``, the words before each row in its source's stream, to ``[row, doc_id, source, size]``.
-
-    A source is cut into about as many parts as a part has rows, by a hash
-    of the document id, so the running sums of a source that holds most
-    rows are spread over many tasks.
-    """
-    parts = max(1, isqrt(rows.count()))
-    spread = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "row"), F.lit(parts)))
-    key = ["source", "_part"]
-    totals = spread.groupBy(*key).agg(F.sum("size").alias("_words"))
-    before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("source").alias("_source"),
-        F.col("_part").alias("_of"),
-        F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_offset"),
-    )
-    within = Window.partitionBy(*key).orderBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = spread.withColumn("_up_to", F.sum("size").over(within))
-    joined = placed.join(offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of")))
-    return joined.withColumn("start", F.col("_offset") + F.col("_up_to") - F.col("size")).drop(
-        "_part", "_source", "_of", "_offset", "_up_to"
-    )
-
-
 def block_slots(targets: DataFrame, n_shards: int = 64, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """``[source, shard, block]``: one row for each block that the mix takes.
 
@@ -139,7 +112,8 @@ def mix_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -
         .agg(F.count(F.lit(1)).alias("uses"))
     )
     covered = F.expr(f"sequence(start div {block_words}, greatest(start, start + size - 1) div {block_words})")
-    parts = stream_places(rows).withColumn("_block", F.explode(covered))
+    placed = running_start(rows, "source", "size", ["doc_id", "row"])
+    parts = placed.withColumn("_block", F.explode(covered))
     begin = F.greatest(F.col("start"), F.col("_block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("_block") + 1) * block_words)
     known = targets.withColumnRenamed("source", "_known")
