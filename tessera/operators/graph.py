@@ -133,49 +133,49 @@ class ComponentResult(NamedTuple):
     iterations: int
 
 
+def _to_least(pairs: DataFrame) -> DataFrame:
+    """``pairs`` ``[a, b]`` with the smallest ``b`` of each ``a`` as ``least``; one combined row per task and ``a``."""
+    least = pairs.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("least"))
+    return pairs.join(least, F.col("a") == F.col("_a")).drop("_a")
+
+
 def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str = "node", max_iterations: int = 1000, checkpoint_every: int = 5
+    nodes: DataFrame, links: DataFrame, node: str = "node", max_iterations: int = 200
 ) -> ComponentResult:
     """Weakly connected components: each node labelled with the smallest node of its component.
 
-    Labels spread along links in both directions; in every iteration a
-    node takes the smallest label among its own and its neighbours'. Like
-    the rank iteration, the current labels are read once per iteration
-    through a join with the links plus one self row per node, reduced per
-    node with a map-side partial minimum, kept in executor storage and
-    checkpointed every ``checkpoint_every`` iterations. The iteration
-    stops when no label changes, after about as many rounds as the longest
-    shortest path.
+    Every iteration links each node's larger neighbours, then its smaller
+    ones, to the smallest node that it sees. The number of links never
+    grows, and chains shorten by about half each time, so the iterations
+    follow the logarithm of the longest path. The links are checkpointed
+    after each iteration. Fails if they still change after ``max_iterations``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    selves = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
-    adjacency = (
-        both.withColumn("_self", F.lit(False))
-        .unionByName(selves.withColumn("_self", F.lit(True)))
+    edges = (
+        links.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
-        .repartition("src")
-        .persist()
+        .checkpoint()
     )
-    labels = nodes.select(F.col(node).alias("src"), F.col(node).alias("label")).checkpoint()
-    iterations, previous = 0, None
-    while iterations < max_iterations:
-        spread = labels.join(adjacency, "src").select(
-            F.col("dst").alias("src"), "label", F.when(F.col("_self"), F.col("label")).alias("_prev")
-        )
-        new = spread.groupBy("src").agg(F.min("label").alias("label"), F.max("_prev").alias("_prev"))
-        cached = new.persist()
-        iterations += 1
-        new = cached.checkpoint() if iterations % checkpoint_every == 0 else cached
-        changed = new.where(F.col("label") != F.col("_prev")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = cached
-        labels = new.drop("_prev")
-        if changed == 0:
+    iterations, before = 0, None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or state[0] == 0:
             break
-    result = labels.select(F.col("src").alias(node), F.col("label").alias("component")).checkpoint()
-    if previous is not None:
-        previous.unpersist()
-    adjacency.unpersist()
-    return ComponentResult(result, iterations)
+        if iterations == max_iterations:
+            raise RuntimeError(f"components still change after {max_iterations} iterations")
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = (
+            _to_least(both)
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+            .distinct()
+        )
+        smaller = _to_least(larger)
+        ends = F.array(
+            F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))
+        )
+        edges = smaller.select(F.inline(ends)).where(F.col("a") != F.col("b")).distinct().checkpoint()
+        before, iterations = state, iterations + 1
+    labelled = nodes.select(F.col(node)).join(edges, F.col(node) == F.col("a"), "left")
+    return ComponentResult(labelled.select(node, F.coalesce("b", node).alias("component")), iterations)
