@@ -29,6 +29,7 @@ from tessera.sources.tables import read_table
 SEQUENCE = 4096
 END_ID = 2
 KNOWN_WORDS = 1_000_000  # whose ids a worker keeps from one batch to the next
+AT_ONCE = 1 << 20  # bytes of text encoded together, which bounds a worker's memory
 ENDING = b".,;:!?"  # start a new word after a letter
 PIECES = "array<struct<start: long, length: long, ids_crc32: long, doc_tokens: long>>"
 
@@ -120,7 +121,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUE
         names = ["start", "length", "ids_crc32", "doc_tokens"]
         for texts in batches:
             rows, counts = [], [0]
-            for _, data, offsets in text_chunks(texts):
+            for _, data, offsets in text_chunks(texts, AT_ONCE):
                 ids, begins = encoder.encode(data, offsets)
                 for a, b in zip(begins[:-1], begins[1:], strict=True):
                     rows += cut_pieces(ids[a:b], sequence, end_id)
