@@ -84,7 +84,7 @@ def block_slots(targets: DataFrame, n_shards: int = 64, block_words: int = BLOCK
     )
     runs = quotas.select(
         "source", "_blocks", "_quota", F.explode(F.expr(f"sequence(0, (_quota - 1) div {SLOTS_PER_ROW})")).alias("_run")
-    ).repartition("source", "_run")
+    ).repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "_run")
     first = F.col("_run") * SLOTS_PER_ROW
     last = F.least(first + SLOTS_PER_ROW, F.col("_quota")) - 1
     slots = runs.select("source", "_blocks", F.explode(F.sequence(first, last)).alias("_slot"))
@@ -118,7 +118,8 @@ def mix_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -
     end = F.least(F.col("start") + F.col("size"), (F.col("_block") + 1) * block_words)
     known = targets.withColumnRenamed("source", "_known")
     return (
-        parts.join(uses, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("block")), "left")
+        # The number of slots shows only once they are unfolded, so the planner must not take them for few.
+        parts.join(uses.hint("merge"), F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("block")), "left")
         .join(known, F.col("source").eqNullSafe(F.col("_known")))
         .select(
             *rows.columns,
