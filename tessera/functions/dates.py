@@ -11,12 +11,12 @@ from tessera.functions.text import _col
 WEEKDAY_LABELS = ["MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN"]
 
 # Strict form: one or two digits, '/', one or two digits, '/', four digits.
-STRICT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+STRICT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![\s\S])"
 # Lenient form: a prefix of digits '/' digits '/' digits; the rest is ignored.
 LENIENT_MDY = r"^([0-9]+)/([0-9]+)/([0-9]+)"
 
-# Largest year a Spark date can hold.
-_MAX_YEAR = 9999
+# Spark dates end in the year 5,881,580.
+_LAST_YEAR = 5_881_000
 
 
 def _rolled_date(m: Column, d: Column, y: Column) -> Column:
@@ -41,9 +41,8 @@ def parse_date(col: Column | str, lenient: bool = False) -> Column:
     m = F.get(parts, 0).try_cast("int")
     d = F.get(parts, 1).try_cast("int")
     y = F.get(parts, 2).try_cast("int")
-    # Keep the rolled-over result inside Spark's date range so that no
-    # arithmetic can overflow; values outside it cannot name a real day.
-    in_range = y.between(1, _MAX_YEAR) & (m <= F.lit(12 * _MAX_YEAR)) & (d <= F.lit(366 * _MAX_YEAR))
+    # A day past the last date that Spark can hold has no value.
+    in_range = y + m / 12.0 + d / 365.0 <= F.lit(_LAST_YEAR)
     return F.when(in_range, _rolled_date(m, d, y)).cast("date")
 
 

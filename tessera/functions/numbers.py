@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tessera.functions.text import _col, trim_field
 
 # An optional sign followed by base-10 digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: digits with an optional fraction and exponent, or a
 # leading-dot fraction ('127', '127.85', '-3', '1e3', '.5').
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_long(col: Column | str) -> Column:
@@ -28,7 +28,7 @@ def is_long(col: Column | str) -> Column:
 def is_double(col: Column | str) -> Column:
     """True when the trimmed text is a decimal number."""
     t = trim_field(_col(col))
-    return F.coalesce(t.rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(t.rlike(DECIMAL_PATTERN) & t.try_cast("double").isNotNull(), F.lit(False))
 
 
 def to_long(col: Column | str, strict: bool = False) -> Column:

@@ -61,7 +61,7 @@ def whitespace_tokens(col: Column | str) -> Column:
 def trim_field(col: Column | str) -> Column:
     """Remove every character up to U+0020 from both ends of a string."""
     return F.regexp_replace(
-        _col(col), rf"^[{CONTROL_AND_BLANK}]+|[{CONTROL_AND_BLANK}]+$", ""
+        _col(col), rf"^[{CONTROL_AND_BLANK}]+|[{CONTROL_AND_BLANK}]+\z", ""
     )
 
 

@@ -121,6 +121,8 @@ def link_rank(
             previous.unpersist()
         previous = cached
         ranks = new.drop("_prev")
+    if change >= tolerance:
+        raise RuntimeError(f"ranks still change by {change:g} after {iterations} iterations")
     result = ranks.select(F.col("src").alias(node), "rank").checkpoint()
     if previous is not None:
         previous.unpersist()

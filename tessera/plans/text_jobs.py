@@ -582,17 +582,17 @@ TEXT_JOBS = {
         "base_day_tuple", "errorifexists", None,
     ),
     "top_rated_in_genre": (
-        lambda lines, k, bad: top_rated_in_genre_from_lines(lines, k or 10, on_bad=bad),
+        lambda lines, k, bad: top_rated_in_genre_from_lines(lines, 10 if k is None else k, on_bad=bad),
         "title_tab_mean", "overwrite", lambda: [F.round("avg_rating", 6).asc(), F.col("movie_id").desc()],
     ),
     "top_categories": (
-        lambda lines, k, bad: top_categories_from_lines(lines, k or 5, on_bad=bad),
+        lambda lines, k, bad: top_categories_from_lines(lines, 5 if k is None else k, on_bad=bad),
         "category_tab_mean", "overwrite",
         lambda: [F.round("avg_rating", 6).asc(), F.col("category").desc_nulls_first()],
     ),
     "high_earners": (lambda lines, k, bad: high_earners_from_lines(lines, bad), "id_salary_tab", "overwrite", None),
     "top_earners": (
-        lambda lines, k, bad: top_earners_from_lines(lines, k or 3, on_bad=bad),
+        lambda lines, k, bad: top_earners_from_lines(lines, 3 if k is None else k, on_bad=bad),
         "staff_record", "overwrite", lambda: [F.col("salary").asc(), F.col("emp_id").desc()],
     ),
     "product_descriptions": (

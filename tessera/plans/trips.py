@@ -239,7 +239,9 @@ def base_daily_anomalies(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     scored = valid.join(medians, "base").withColumn(
         "deviation", F.when(F.col("base_median") > 0, F.col("ratio") / F.col("base_median"))
     )
-    strays = (F.col("deviation") > F.lit(factor)) | (F.col("deviation") < F.lit(1.0 / factor))
+    # Compared without dividing, so that a base with a median of 0 has strays too.
+    median, ratio = F.col("base_median"), F.col("ratio")
+    strays = (ratio > median * factor) | (ratio * factor < median)
     return scored.where(strays).select("base", "date", "trips", "vehicles", "ratio", "base_median", "deviation")
 
 

@@ -168,7 +168,9 @@ def parse_ratings(lines: DataFrame, on_bad: str = "drop") -> Ingested:
         .when(~is_long(_field("_f", 2)), F.lit("bad movie id"))
         .when(~is_double(_field("_f", 3)), F.lit("bad rating"))
     )
-    epoch = F.when(is_long(_field("_f", 4)), _field("_f", 4).try_cast("long"))
+    # Seconds beyond what a timestamp in microseconds can hold name no time.
+    seconds = F.when(is_long(_field("_f", 4)), _field("_f", 4).try_cast("long"))
+    epoch = F.when(seconds.between(-9_223_372_036_000, 9_223_372_036_000), seconds)
     parsed = parsed.select(
         "*",
         _field("_f", 1).try_cast("long").alias("user_id"),

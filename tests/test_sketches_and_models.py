@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tessera.operators.graph import link_rank
 from tessera.plans.movies import distinct_raters_estimate, frequent_movies, latest_ratings
 from tessera.plans.staff import salary_quantiles
 from tessera.plans.videos import related_graph
+from tessera.operators.graph import connected_components
 from tessera.operators.model import fit_rating_model
 from tessera.sources.tables import read_table
 
@@ -78,11 +81,22 @@ def test_link_rank_matches_a_dense_solve(spark, small_dir):
 
 
 def test_rating_model_beats_the_mean_on_held_out_rows(spark, mid_dir):
-    ratings = read_table(spark, mid_dir, "ratings").where("rating is not null")
-    current = latest_ratings(ratings).where(F.col("rating").between(0.5, 5.0))
-    fitted = fit_rating_model(current, rank=8, max_iter=8)
-    assert fitted.predictions.count() > 0
-    assert fitted.rmse < fitted.baseline_rmse
+    ratings = read_table(spark, mid_dir, "star_ratings").where("rating is not null")
+    fitted = fit_rating_model(latest_ratings(ratings), rank=8, max_iter=8)
+    rows = fitted.predictions.collect()
+    assert rows and fitted.rmse < fitted.baseline_rmse
+    returned = math.sqrt(sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows))
+    assert abs(returned - fitted.rmse) < 1e-6
+
+
+def test_components_of_a_long_chain_and_a_limit(spark):
+    nodes = spark.range(40).withColumnRenamed("id", "node")
+    chain = nodes.where("node < 39").select(F.col("node").alias("src"), (F.col("node") + 1).alias("dst"))
+    found = connected_components(nodes, chain)
+    assert {r.component for r in found.labels.collect()} == {0}
+    assert found.iterations < 12
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, chain, max_iterations=1)
 
 
 def test_components_match_union_find(spark, small_dir):
