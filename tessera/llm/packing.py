@@ -30,7 +30,7 @@ SEQUENCE = 4096
 END_ID = 2
 KNOWN_WORDS = 1_000_000  # whose ids a worker keeps from one batch to the next
 AT_ONCE = 1 << 20  # bytes of text encoded together, which bounds a worker's memory
-ENDING = b".,;:!?"  # start a new word after a letter
+ENDING = b".,;:!?*$&%#"  # start a new word after a letter
 PIECES = "array<struct<start: long, length: long, ids_crc32: long, doc_tokens: long>>"
 
 
