@@ -110,14 +110,24 @@ def cut_pieces(ids: np.ndarray, sequence: int, end_id: int) -> list[tuple[int, i
 _encoders: dict[int, WordEncoder] = {}  # one per tokenizer in each worker
 
 
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """This worker's encoder, with the words that earlier tasks taught it.
+
+    A function of its own, as one defined inside another would take a copy of ``_encoders`` into every task.
+    """
+    key = hash(tokenizer_json)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer_json)
+    return _encoders[key]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """One row per piece: ``[doc_id, start, length, ids_crc32, doc_tokens]``; a null text is empty."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key = hash(shared.value)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(shared.value))
+        encoder = worker_encoder(shared.value)
         names = ["start", "length", "ids_crc32", "doc_tokens"]
         for texts in batches:
             rows, counts = [], [0]
