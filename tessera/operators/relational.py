@@ -9,6 +9,8 @@ every input row, across the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,45 +110,53 @@ def avg_by(
 
 
 def product_by(df: DataFrame, keys: str | Sequence[str], measure: str, name: str | None = None) -> DataFrame:
-    """Exact 64-bit integer product of ``measure`` per key, never rounded through floating point.
-
-    A group holding a 0 is 0; otherwise the sign comes from the count of
-    negative values. The magnitude is first computed as a double product,
-    combined per task before the shuffle: every partial product of factors
-    of magnitude >= 1 is at most the final one, so below 2^53 it is exact.
-    Only groups at or above 2^53 are multiplied again in 64-bit integers,
-    from their factors of magnitude 2 or more; more than 62 such factors
-    cannot fit in 64 bits, and any product that leaves the range fails the
-    job rather than wrapping.
+    """Exact 64-bit integer product of the non-null values of ``measure`` per key; null if there are none.
+
+    Equal factors are counted first, so a hot key is spread over its
+    values. Only factors other than -1, 0 and 1 are multiplied. More than 63
+    of them leave the 64-bit range, so such groups fail before any are
+    gathered, as does every other product outside the range.
     """
     keys = _names(keys)
-    m = F.col(measure).cast("long")
     out = name or measure
-    exact_limit = float(2**53)
-    stats = df.groupBy(*keys).agg(
-        F.max((m == 0).cast("int")).alias("_zero"),
-        F.sum((m < 0).cast("int")).alias("_neg"),
-        F.count(F.when(F.abs(m) >= 2, 1)).alias("_big"),
-        F.product(F.abs(m).cast("double")).alias("_approx"),
+    factor, times = F.col("_factor"), F.col("_times")
+    counted = df.groupBy(*keys, F.col(measure).cast("long").alias("_factor")).agg(F.count(F.lit(1)).alias("_times"))
+    large = ~factor.between(-1, 1)
+    groups = counted.groupBy(*keys).agg(
+        F.count("_factor").alias("_known"),
+        F.count(F.when(factor == 0, 1)).alias("_zeros"),
+        F.sum(F.when(factor < 0, times).otherwise(0)).alias("_negative"),
+        F.sum(F.when(large, times).otherwise(0)).alias("_large"),
     )
-    sign = F.when(F.col("_neg") % 2 == 1, F.lit(-1).cast("long")).otherwise(F.lit(1).cast("long"))
-    large = (F.col("_zero") == 0) & (F.col("_approx") >= F.lit(exact_limit))
+    positive = F.col("_negative") % 2 == 0
+    multiply = (F.col("_zeros") == 0) & F.col("_large").between(1, 63)
     too_many = F.raise_error(F.lit("integer product leaves the 64-bit range")).cast("long")
-    small = stats.where(~large).select(
-        *keys, F.when(F.col("_zero") == 1, F.lit(0).cast("long")).otherwise(sign * F.col("_approx").cast("long")).alias(out)
+    plain = groups.where(~multiply).select(
+        *keys,
+        F.when(F.col("_known") == 0, F.lit(None).cast("long"))
+        .when(F.col("_zeros") > 0, F.lit(0).cast("long"))
+        .when(F.col("_large") > 63, too_many)
+        .otherwise(F.when(positive, 1).otherwise(-1).cast("long"))
+        .alias(out),
     )
-    large_groups = stats.where(large).select(
-        *keys, F.when(F.col("_big") > 62, too_many).otherwise(sign).alias("_sign")
+    wanted = groups.where(multiply).select(*[F.col(k).alias(f"_of_{k}") for k in keys], positive.alias("_positive"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    factors = F.flatten(F.collect_list(F.array_repeat(factor, times.cast("int"))))
+    gathered = counted.where(large).join(wanted, same).groupBy(*keys, "_positive").agg(factors.alias("_factors"))
+    # The product is kept negative on the way, as only the negative side holds 2 ** 63; null is out of range.
+    zero = F.lit(0).cast("long")
+    negative = F.aggregate(
+        "_factors",
+        F.lit(-1).cast("long"),
+        lambda so_far, x: F.when(x > 0, F.try_multiply(so_far, x))
+        .when(so_far == -1, x)
+        .otherwise(F.try_multiply(so_far, F.try_subtract(zero, x))),
     )
-    factors = (
-        df.where(F.abs(m) >= 2)
-        .join(large_groups, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.abs(m)).alias("_factors"))
+    signed = F.when(F.col("_positive"), F.try_subtract(zero, F.col("_product"))).otherwise(F.col("_product"))
+    exact = gathered.select(*keys, "_positive", negative.alias("_product")).select(
+        *keys, F.coalesce(signed, too_many).alias(out)
     )
-    magnitude = F.aggregate("_factors", F.lit(1).cast("long"), lambda acc, x: acc * x)
-    exact = factors.join(large_groups, keys).select(*keys, (F.col("_sign") * magnitude).alias(out))
-    return small.unionByName(exact)
+    return plain.unionByName(exact)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ from tessera.operators.relational import (
 from tessera.operators.sketches import approx_distinct_by, frequent_items
 from tessera.sources.sinks import read_text_lines, write_text
 from tessera.sources.tables import read_table
-from tessera.session import ensure_checkpoint_dir, work_dir
+from tessera.sources.versions import read_version, write_version
+from tessera.session import work_dir
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -343,14 +344,18 @@ def latest_ratings(log: DataFrame) -> DataFrame:
     """One current rating per ``(user_id, movie_id)``: the latest event wins.
 
     A timed event beats an untimed one; at equal times the larger rating
-    wins and a null rating comes last. The choice is a ``max`` over a struct,
-    so it is combined per task before the shuffle, and applying it to its
-    own output changes nothing.
+    wins and a null rating comes last. Events of one time are reduced first, which leaves no
+    ties, so both steps are hash aggregates. Applied to its own output it changes nothing.
     """
-    latest = F.max(F.struct(F.col("rated_at"), F.col("rating")))
-    return log.groupBy("user_id", "movie_id").agg(latest.alias("_w")).select(
-        "user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at")
+    timed = F.col("rated_at").isNotNull()
+    per_time = log.groupBy("user_id", "movie_id", "rated_at").agg(F.max("rating").alias("rating"))
+    found = per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "rated_at").alias("_timed"),
+        F.max(F.when(~timed, F.col("rating"))).alias("_untimed"),
+        F.max("rated_at").alias("rated_at"),
     )
+    rating = F.when(timed, F.col("_timed")).otherwise(F.col("_untimed"))
+    return found.select("user_id", "movie_id", rating.alias("rating"), "rated_at")
 
 
 LATEST_RATING_PER_USER_MOVIE_SQL = """
@@ -364,24 +369,16 @@ SELECT user_id, movie_id, rating, rated_at FROM (
 def upsert_latest_ratings(spark: SparkSession, log: DataFrame, target_dir: str) -> DataFrame:
     """Merge a rating log into the keyed table at ``target_dir``; idempotent.
 
-    When the target already exists, the merged table is checkpointed before
-    it replaces the target, so the job never reads and overwrites the same
-    files in one plan.
+    Every merge writes a new version of the table beside the earlier ones
+    and leaves those as they are, so a stopped merge loses nothing: the
+    next one starts from the last complete version.
     """
     cols = ["user_id", "movie_id", "rating", "rated_at"]
-    try:
-        current = spark.read.parquet(target_dir).select(*cols)
-    except Exception as exc:  # a first run finds no target table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    if current is None:
-        merged = latest_ratings(log.select(*cols))
-    else:
-        ensure_checkpoint_dir(spark)
-        merged = latest_ratings(log.select(*cols).unionByName(current)).checkpoint()
-    merged.write.mode("overwrite").parquet(target_dir)
-    return spark.read.parquet(target_dir)
+    current = read_version(spark, target_dir)
+    rows = log.select(*cols)
+    if current is not None:
+        rows = rows.unionByName(current.select(*cols))
+    return write_version(latest_ratings(rows), target_dir)
 
 
 def latest_rating_per_user_movie_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,15 +18,19 @@ LINE_COLUMNS = ["path", "file_name", "line_no", "value"]
 
 
 def _folder_prefix_pattern(folder: str) -> str:
-    """Regex matching a file URI up to and including the input folder."""
+    """Regex matching a decoded file URI up to and including the input folder."""
     if "://" in folder:
         tail = folder.split("://", 1)[1]
     elif folder.startswith("file:"):
         tail = folder[len("file:"):]
     else:
         tail = os.path.abspath(folder)
-    tail = tail.rstrip("/").lstrip("/").replace(" ", "%20")
-    return r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + re.escape(tail) + r"/"
+    return r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + re.escape(tail.strip("/")) + r"/"
+
+
+def _decoded(uri: str) -> Column:
+    """A file's name or path as written, without the percent codes of its URI; a plus sign stays one."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
 
 
 def raw_line_columns(reader_df: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def raw_line_columns(reader_df: DataFrame) -> DataFrame:
     return reader_df.select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _decoded("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
 
@@ -44,8 +48,7 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
 
     Line numbers are exact and need no single-task pass over a file: each
     split of a file is numbered from its position in the scan, and the
-    number of lines in the earlier splits of the same file is added. The
-    per-split table has one row per input split, so it is broadcast.
+    number of lines in the earlier splits of the same file is added.
     """
     rows = raw.withColumn("_row", F.monotonically_increasing_id())
     per_block = rows.groupBy("_file", "_block").agg(
@@ -60,8 +63,8 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    numbered = rows.join(F.broadcast(offsets), ["_file", "_block"])
-    rel_path = F.regexp_replace(F.regexp_replace(F.col("_file"), _folder_prefix_pattern(folder), ""), "%20", " ")
+    numbered = rows.join(offsets, ["_file", "_block"])
+    rel_path = F.regexp_replace(_decoded("_file"), _folder_prefix_pattern(folder), "")
     return numbered.select(
         rel_path.alias("path"),
         "file_name",
