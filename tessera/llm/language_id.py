@@ -169,7 +169,8 @@ def predictor(network: Network):
             names = pa.array(network.languages, pa.string()).take(pa.array(best))
             yield pa.StructArray.from_arrays([names, pa.array(np.minimum(score, 1.0))], ["lang", "score"])
 
-    return predict
+    # Spark runs a deterministic function once more for each filter on its result.
+    return predict.asNondeterministic()
 
 
 def fit_languages(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Network:
