@@ -149,6 +149,24 @@ def test_copies_share_a_class(docs, nothing, rows):
     assert near_duplicates.document_classes(nothing).count() == 0
 
 
+def test_near_copies_in_a_crowd_that_shares_a_passage(spark):
+    rng = Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    passage, texts = words(320), []
+    for _ in range(200):  # two texts that share more with each other than the passage that all have
+        both = words(24)
+        texts += [" ".join(passage + both + words(20)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    alike = near_duplicates.similarity(spark, near_duplicates.shingle_weights(docs), "x", "y") >= 0.8
+    pairs = spark.createDataFrame([(texts[k], texts[k + 1], k % 2 == 0) for k in range(399)], "x string, y string, copy boolean")
+    assert pairs.where(alike != F.col("copy")).count() == 0
+    got = {r.doc_id: r.class_id for r in near_duplicates.document_classes(docs).collect()}
+    assert got == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_packed_ids_are_the_tokenizers(docs, nothing, rows):
     from tokenizers import Tokenizer
 
