@@ -55,8 +55,9 @@ _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _folded = np.arange(256)
 _folded[65:91] += 32
-# One odd 64-bit value per byte; A-Z have those of a-z.
-_BYTE_VALUES = mixed(_folded.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+# One odd 64-bit value per byte; when folded, A-Z have those of a-z.
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+_FOLDED_VALUES = _BYTE_VALUES[_folded]
 
 
 class Words(NamedTuple):
@@ -93,11 +94,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, ends_before: bytes = b"")
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(offsets, start, "right") - 1)
 
 
-def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word, the same for A-Z and a-z, from one running sum over the buffer."""
+def word_hashes(data: np.ndarray, words: Words, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, from one running sum over the buffer; with ``fold`` the same for A-Z and a-z."""
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("base", _BASE, n), out=sums[1:])
+    np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _power("base", _BASE, n), out=sums[1:])
     return mixed((sums[words.end] - sums[words.start]) * _power("inverse", _INVERSE, n + 1)[words.start])
 
 

@@ -63,7 +63,7 @@ def chunk_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
     marks = np.flatnonzero(_SYMBOL[data])
     symbols = np.bincount(np.searchsorted(offsets, marks, "right") - 1, minlength=n).astype(np.int64)
 
-    hashes = word_hashes(data, words)
+    hashes = word_hashes(data, words, fold=False)
     grams = gram_hashes(hashes, REPEAT_WINDOW)
     within = words.text[: len(grams)] == words.text[REPEAT_WINDOW - 1 :][: len(grams)]
     first = np.flatnonzero(within)

@@ -130,6 +130,13 @@ def test_counts_match_plain_python(docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
 
 
+def test_repeats_are_counted_as_written(spark):
+    line = "one two three four five six seven eight"
+    texts = spark.createDataFrame([(f"{line}\n{line.upper()}",), (f"{line}\n{line}",)], "text string")
+    got = {r.text: r.n_repeat_words for r in quality_rules.with_counts(texts).collect()}
+    assert got == {f"{line}\n{line.upper()}": 0, f"{line}\n{line}": 16}
+
+
 def test_languages_on_unseen_text(spark, mid_dir, docs):
     stored = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     network = language_id.fit_languages(stored.where(~language_id.held_out("doc_id")), max_docs=600)
