@@ -4,6 +4,7 @@ and the rating model against a held-out baseline."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -139,3 +140,20 @@ def test_rating_model_takes_ids_beyond_32_bits(spark):
     got = fitted.predictions.select("user_id", "movie_id").collect()
     assert got and all(r.user_id >= base and r.movie_id >= 2 * base for r in got)
     assert fitted.rmse < fitted.baseline_rmse
+
+
+def test_unrated_movies_get_predictions(spark, small_dir):
+    from tessera.plans.movies import rating_prediction_model_query
+
+    ratings = read_table(spark, small_dir, "ratings").where("rating is not null")
+    known = {(r.user_id, r.movie_id) for r in ratings.select("user_id", "movie_id").collect()}
+    got = rating_prediction_model_query(spark, small_dir).collect()
+    unrated = [(r.user_id, r.movie_id) for r in got if r.rating is None]
+    assert unrated and len(set(unrated)) == len(unrated) and not known & set(unrated)
+    assert all(r.prediction is not None for r in got) and {(r.user_id, r.movie_id) for r in got if r.rating} <= known
+    movies = {r.movie_id for r in read_table(spark, small_dir, "movies").collect()}
+    usable = {(r.user_id, r.movie_id) for r in latest_ratings(ratings).where("rating between 0.5 and 5").collect()}
+    trained = {(u, m) for u, m in usable if m in movies} - {(r.user_id, r.movie_id) for r in got if r.rating}
+    listed, counts = {m for _, m in trained}, Counter(u for u, _ in unrated)
+    for user in {u for u, _ in trained}:  # also those with many ratings, as long as movies are left
+        assert counts[user] == min(10, sum((user, m) not in known for m in listed))
