@@ -25,7 +25,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 class Template(NamedTuple):
     """A licence's label, words of its notice, and those that must stand there exactly.
 
-    ``key`` is a (first word, number of words) run within ``notice``; the
+    ``key`` and those in ``also`` are (first word, number of words) runs within ``notice``; the
     other words may differ as long as ``share`` of all of them agree.
     """
 
@@ -33,6 +33,7 @@ class Template(NamedTuple):
     notice: str
     key: tuple[int, int]
     share: float = 1.0
+    also: tuple[tuple[int, int], ...] = ()
 
 
 def exact(label: str, phrase: str) -> Template:
@@ -44,6 +45,7 @@ PHRASES = (
     exact("apache-2", "apache license version 2"),
     exact("cc-by-nc", "cc by nc"),
 )
+_GPL_HEADER = "gnu general public license as published by the free software foundation"
 # Notices as the licences' own texts word them.
 NOTICES = (
     Template("gpl-3", "gnu general public license version 3", (0, 4)),
@@ -62,6 +64,13 @@ NOTICES = (
         (0, 8),
         0.8,
     ),
+    # Headers of source files. The version tells the licences apart, so it has to agree as well.
+    *[
+        Template(f"gpl-{n}", f"{_GPL_HEADER} {between}version {n}", (0, 4), 0.8, ((11 + bool(between), 2),))
+        for n in (2, 3)
+        for between in ("either ", "")
+    ],
+    exact("mpl-2", "mozilla public license v 2"),
 )
 
 
@@ -102,14 +111,16 @@ def licence_places(words: Column, templates: Sequence[Template], places: Sequenc
 
     def tried(found: Column, number: int, template: Template, place: int) -> Column:
         notice = template.notice.split()
-        first, length = template.key
 
         def laid(spot: Column) -> Column:
             start = spot["at"] - place
+            fits = start >= 0
+            for first, length in (template.key, *template.also):
+                fits &= F.slice(words, start + first + 1, length) == F.lit(notice[first : first + length])
             there = F.slice(words, start + 1, len(notice))
             agreed = F.filter(F.zip_with(there, F.lit(notice), lambda a, b: a == b), lambda same: same)
             return F.when(
-                (start >= 0) & (F.slice(words, start + first + 1, length) == F.lit(notice[first : first + length])),
+                fits,
                 F.struct(
                     F.lit(number).alias("template"),
                     start.cast("long").alias("start"),

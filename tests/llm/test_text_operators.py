@@ -121,6 +121,24 @@ def test_licences_in_odd_places(spark):
     assert [sorted((p.template, p.start) for p in r.places) for r in got] == [[(0, 0), (2, 4)], [], [], [(1, 1), (2, 6)], [(10, 0)]]
 
 
+def test_licences_of_file_headers(spark):
+    gpl = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {}"
+    texts = {
+        gpl.format("", ", either", "3 of the License, or"): {"gpl-3"},
+        gpl.format("", "; either", "2 of the License, or"): {"gpl-2"},
+        gpl.format("", ";", "2."): {"gpl-2"},
+        gpl.format("Lesser ", "; either", "3 of"): {"lgpl"},
+        gpl.format("Affero ", ", either", "3 of"): {"agpl-3"},
+        "# the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with": {"mpl-2"},
+        "Mozilla Public License, v. 2.0": {"mpl-2"},
+        "Mozilla Public License, v. 1.1": set(),
+    }
+    templates = (*license_scan.PHRASES, *license_scan.NOTICES)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = license_scan.scan_licences(docs, templates).select("text", "places").collect()
+    assert {r.text: {templates[p.template].label for p in r.places} for r in got} == texts
+
+
 def test_counts_match_plain_python(docs):
     for r in quality_rules.with_counts(docs).collect():
         text = r.text or ""
