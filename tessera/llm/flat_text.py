@@ -111,3 +111,13 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * _BASE + hashes[k : k + n]
     return mixed(total)
+
+
+def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Rabin-Karp hashes of every ``width`` consecutive word hashes, from one running sum for any width."""
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power("base", _BASE, len(hashes)), out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * _power("inverse", _INVERSE, n))
