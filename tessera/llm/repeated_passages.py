@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tessera.llm.columns import text_or_empty
 from tessera.llm.flat_text import Words, find_words, mixed, rolling_hashes, text_chunks, word_hashes
@@ -28,7 +29,7 @@ from tessera.sources.tables import read_table
 WINDOW = 20  # words
 PART_BYTES = 8 << 20  # of text whose windows are compared in one group
 SETTLED_AT_ONCE = 1 << 20  # windows that a task compares before it sends them on
-_NO_ID = (1 << 63) - 1  # documents without an id come last
+RUN = StructType().add("start", "long").add("end", "long")  # of removed words
 
 
 class Windows(NamedTuple):
@@ -69,22 +70,25 @@ def _lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.
     return keys[at], [pa.ListArray.from_arrays(offsets, pa.array(c[order].view(np.int64))) for c in columns]
 
 
-def later_windows(docs: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
-    """``[id, hashes]``: windows of a document of ``[id, text]`` that one with a smaller id has too.
+def part_of(ids: np.ndarray, n_parts: int) -> np.ndarray:
+    """The group of documents that an id belongs to."""
+    return (mixed(ids.view(np.uint64)) % np.uint64(n_parts)).astype(np.int64)
 
-    A document may have several rows; together they hold each such window once.
-    The windows are dealt by hash into groups of about ``part_bytes`` of text each.
+
+def later_windows(docs: DataFrame, n_parts: int, window: int = WINDOW) -> DataFrame:
+    """``[part, ids, hashes]``: windows of documents ``[id, text]`` that a document with a smaller id has too.
+
+    The windows are dealt by hash into ``n_parts`` groups and compared there. The result names each such
+    window and its document once, in as many lists as there are pairs of a group and a ``part_of`` documents.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = 1 + n_bytes // part_bytes
 
     def packed(hashes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         late, again = first_holders(hashes, ids)
         for settled, chosen in ((False, ~late & ~again), (True, late & ~again)):
             h, i = hashes[chosen], ids[chosen]
             # Settled windows only pass through, so they go by document and not with their like.
-            by = mixed(i.view(np.uint64)) if settled else h
-            parts, columns = _lists((by % np.uint64(n_parts)).astype(np.int64), i, h)
+            by = part_of(i, n_parts) if settled else (h % np.uint64(n_parts)).astype(np.int64)
+            parts, columns = _lists(by, i, h)
             flags = pa.array(np.full(len(parts), settled))
             yield pa.RecordBatch.from_arrays([pa.array(parts), flags, *columns], ["part", "settled", "ids", "hashes"])
 
@@ -107,19 +111,22 @@ def later_windows(docs: DataFrame, window: int = WINDOW, part_bytes: int = PART_
         found = []
         for settled in (False, True):
             rows = group.filter(pa.compute.equal(group["settled"], settled))
-            ids, hashes = (
-                np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy() for c in rows[name].chunks]])
-                for name in ("ids", "hashes")
-            )
+            ids, hashes = _values(rows, "ids"), _values(rows, "hashes")
             if not settled:
                 late, _ = first_holders(hashes, ids)
                 ids, hashes = ids[late], hashes[late]
             found.append((ids, hashes))
-        ids, (lists,) = _lists(*[np.concatenate(x) for x in zip(*found, strict=True)])
-        return pa.table({"id": ids, "hashes": lists})
+        ids, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+        parts, columns = _lists(part_of(ids, n_parts), ids, hashes)
+        return pa.table([pa.array(parts), *columns], ["part", "ids", "hashes"])
 
     groups = docs.select("id", "text").mapInArrow(sent, "part long, settled boolean, ids array<long>, hashes array<long>")
-    return groups.groupBy("part").applyInArrow(compared, "id long, hashes array<long>")
+    return groups.groupBy("part").applyInArrow(compared, "part long, ids array<long>, hashes array<long>")
+
+
+def _values(rows: pa.Table, column: str) -> np.ndarray:
+    """The members of a column of lists, all in one array."""
+    return np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy() for c in rows[column].chunks]])
 
 
 def _covered(first: np.ndarray, window: int, n: int) -> np.ndarray:
@@ -128,25 +135,24 @@ def _covered(first: np.ndarray, window: int, n: int) -> np.ndarray:
     return np.cumsum(edges[:n]) > 0
 
 
+def _keyed(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that also tell the owners apart."""
+    return mixed(hashes.view(np.uint64) + mixed(owner.view(np.uint64)))
+
+
 def cut_chunk(
-    data: np.ndarray, offsets: np.ndarray, window: int, known: np.ndarray, known_text: np.ndarray
-) -> tuple[np.ndarray, pa.ListArray, pa.StringArray]:
+    data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, later: np.ndarray, window: int
+) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Word counts, removed runs and kept words of a chunk's texts.
 
-    ``known`` are hashes of windows that earlier documents have, each for the text of ``known_text``.
+    ``later`` holds the ``_keyed`` hashes and ids of windows that smaller documents have.
     """
     n = len(offsets) - 1
     found = windows_of(data, offsets, window)
     words = found.words
-
-    def own(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Hashes that also tell the texts apart."""
-        return mixed(hashes + mixed(text.astype(np.uint64)))
-
-    keys = own(found.hashes, found.text)
-    again = np.ones(len(keys), bool)
-    again[np.unique(keys, return_index=True)[1]] = False
-    again |= np.isin(keys, own(known, known_text))
+    again = np.ones(len(found.hashes), bool)
+    again[np.unique(_keyed(found.hashes, found.text), return_index=True)[1]] = False
+    again |= np.isin(_keyed(found.hashes, ids[found.text]), later)
     gone = _covered(found.first[again], window, len(words.text))
 
     counts = np.bincount(words.text, minlength=n)
@@ -170,47 +176,46 @@ def cut_chunk(
     sizes = np.bincount(text, end + joined - start, n).astype(np.int64)
     ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
     kept = pa.StringArray.from_buffers(n, pa.py_buffer(ends), pa.py_buffer(spaced[inside]))
-    return counts, removed, kept
+    return pa.array(counts), removed, kept
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Add ``n_words``, ``removed`` and ``kept_text`` to documents ``[doc_id, text, ...]``.
+    """The documents ``[doc_id, text, ...]`` without the passages that came before, with ``n_words`` and ``removed``.
 
     A word goes if a window of ``window`` words around it also starts in a document with a smaller
     id, or earlier in the same one. ``removed`` lists the maximal runs of such words as ``start`` and
-    ``end`` (the word after the last) from 0; ``kept_text`` is what is left, joined by one space.
+    ``end`` (the word after the last) from 0. ``text`` is what is left, joined by one space, and
+    ``n_words`` the number of words before. Columns of the two names are replaced.
 
-    A null text has no words. Rows that share an id are not compared with each other; null ids are
-    one id after all others. Columns of the three names are replaced.
+    A null text has no words. Documents without an id come last, by a hash of their texts. Rows
+    that share an id, or a text without one, are not compared with each other. Windows and
+    texts are handled in groups of about ``part_bytes`` of text.
     """
-    kept = [c for c in docs.columns if c not in ("n_words", "removed", "kept_text", "_later", "_cut", "_id")]
-    known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    later = later_windows(docs.select(known_id.alias("id"), text_or_empty("text").alias("text")), window, part_bytes)
-    told = later.groupBy(F.col("id").alias("_of")).agg(F.flatten(F.collect_list("hashes")).alias("_later"))
-
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        names = ["n_words", "removed", "kept_text"]
-        for texts, hashes in batches:
-            parts = [pa.array([], CUT)]
-            for first, data, offsets in text_chunks(texts):
-                own = hashes.slice(first, len(offsets) - 1)
-                text = np.repeat(np.arange(len(own)), pa.compute.list_value_length(own).fill_null(0).to_numpy())
-                known = own.flatten().to_numpy().view(np.uint64)
-                counts, removed, left = cut_chunk(data, offsets, window, known, text)
-                parts.append(pa.StructArray.from_arrays([pa.array(counts), removed, left], names).cast(CUT))
-            yield pa.concat_arrays(parts)
-
-    result = F.arrow_udf(cut, "n_words long, removed array<struct<start: long, end: long>>, kept_text string")
-    joined = docs.select(*kept, known_id.alias("_id")).join(told, F.col("_id") == F.col("_of"), "left")
-    return joined.select(*kept, result(text_or_empty("text"), F.col("_later")).alias("_cut")).select(*kept, "_cut.*")
-
-
-_RUN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-CUT = pa.struct([("n_words", pa.int64()), ("removed", pa.list_(_RUN)), ("kept_text", pa.string())])
+    n_parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    text = text_or_empty("text")
+    no_id = F.xxhash64(text).bitwiseAND((1 << 62) - 1) + (1 << 62)
+    named = docs.drop("n_words", "removed").withColumns({"text": text, "_id": F.coalesce(F.col("doc_id").cast("long"), no_id)})
+    by_part = F.arrow_udf(lambda ids: pa.array(part_of(ids.to_numpy(), n_parts)), "long")
+    later = later_windows(named.select(F.col("_id").alias("id"), "text"), n_parts, window)
+
+    def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
+        known = _keyed(_values(told, "hashes"), _values(told, "ids"))
+        ids, parts = texts["_id"].to_numpy(), []
+        for first, data, offsets in text_chunks(texts["text"].combine_chunks()):
+            parts.append(cut_chunk(data, offsets, ids[first : first + len(offsets) - 1], known, window))
+        n_words, removed, kept = (pa.chunked_array(column) for column in zip(*parts, strict=True))
+        rest = texts.drop_columns(["_id", "_part", "text"])
+        return rest.append_column("text", kept).append_column("n_words", n_words).append_column("removed", removed)
+
+    schema = StructType([f for f in named.schema if f.name not in ("_id", "text")])
+    schema = schema.add("text", "string").add("n_words", "long").add("removed", ArrayType(RUN))
+    placed = named.withColumn("_part", by_part("_id"))
+    done = placed.groupBy("_part").cogroup(later.groupBy("part")).applyInArrow(cut, schema)
+    return done.select(*[c for c in named.columns if c != "_id"], "n_words", "removed")
 
 
 def passage_removal_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``[doc_id, n_words, n_removed, kept_sha256]``: what is left of every document without repeated passages."""
     cleaned = without_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
-    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))

@@ -84,11 +84,11 @@ def test_removed_runs_are_maximal_for_any_grouping(docs, texts, window, part_byt
     rows = repeated_passages.without_repeated_passages(docs, window, part_bytes).collect()
     wanted = plain_removal(texts, window)
     for r in rows:
-        words = BLANKS.findall(r.text or "")
+        words = BLANKS.findall(texts[r.doc_id] or "")
         runs = [(x.start, x.end) for x in r.removed]
         kept = [w for k, w in enumerate(words) if not any(a <= k < b for a, b in runs)]
         assert (len(words), sum(b - a for a, b in runs), sha(" ".join(kept))) == wanted[r.doc_id]
-        assert r.kept_text == " ".join(kept) and r.rank == "r"
+        assert r.text == " ".join(kept) and r.rank == "r"
         assert all(b < a for (_, b), (a, _) in zip(runs, runs[1:], strict=False))
     assert len(rows) == len(texts)
 
@@ -97,7 +97,7 @@ def test_rows_that_share_an_id_keep_their_passages(spark):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (1, text), (None, text), (None, text), (None, "own " + text)]
     got = repeated_passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted((r.doc_id or 0, r.kept_text) for r in got.collect()) == [(0, ""), (0, ""), (0, "own"), (1, text), (1, text)]
+    assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, ""), (0, ""), (0, "own"), (1, text), (1, text)]
 
 
 def plain_middle(doc_id: int, text: str | None) -> tuple:
