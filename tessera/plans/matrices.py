@@ -14,7 +14,7 @@ from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import sort_by_key
 from tessera.operators.relational import product_by
 from tessera.session import work_dir
-from tessera.sources.sinks import read_text_lines, write_text
+from tessera.sources.sinks import read_sorted_text, read_text_lines, write_sorted_text, write_text
 from tessera.sources.tables import read_table
 
 
@@ -148,3 +148,30 @@ SINK_TEXT_SQL = f"""
 SELECT CAST(i AS VARCHAR) || ',' || CAST(j AS VARCHAR) || chr(9) || CAST(v AS VARCHAR) AS line
 FROM ({MATRIX_ADD_FILES_SQL})
 """
+
+
+LINES_PER_FILE = 1_000_000
+LEAST_FILES = 8
+
+
+def run_matrix_add_sorted(spark: SparkSession, data_dir: str, output_dir: str, mode: str = "errorifexists") -> None:
+    """Write the sum of every matrix file as ``i,j``, a tab, ``v`` lines, ordered by the bytes of ``i,j``.
+
+    The files, read in the order of their names, form one sorted list. ``mode`` is ``errorifexists`` or ``overwrite``.
+    """
+    cells = matrix_add_files_query(spark, data_dir)
+    key = F.concat_ws(",", F.col("i").cast("string"), F.col("j").cast("string"))
+    files = max(LEAST_FILES, -(-_cells(spark, data_dir).count() // LINES_PER_FILE))
+    write_sorted_text(cells, output_dir, "cell_tab_value", [key], files, mode)
+
+
+MATRIX_ADD_SORTED_TEXT_SQL = f"""
+SELECT pos, CAST(i AS VARCHAR) || ',' || CAST(j AS VARCHAR) || chr(9) || CAST(v AS VARCHAR) AS line FROM ({SORT_BY_KEY_SQL})
+"""
+
+
+def matrix_add_sorted_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sorted matrix sum into a new folder and read it back, each line with its place in the whole."""
+    out = work_dir(spark, "matrix_sum_sorted")
+    run_matrix_add_sorted(spark, data_dir, out)
+    return read_sorted_text(spark, out)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import format_record
+from tessera.sources.lines import number_lines, raw_line_columns
 
 
 def _s(name: str) -> Column:
@@ -78,6 +79,32 @@ def write_text(
     render(out, layout).write.mode(mode).text(path)
 
 
+MAX_FILES = 100_000  # part files are numbered with five digits; beyond them names no longer sort by number
+
+
+def write_sorted_text(
+    df: DataFrame, path: str, layout: str, order_by: list[Column | str], files: int, mode: str = "errorifexists"
+) -> None:
+    """Write ``df`` as text lines that are in order within each file, and from one file to the next by name.
+
+    The rows are cut into ``files`` ranges of about equal size, which are sorted and written in parallel.
+    Rows that are equal in ``order_by`` go to one file, so columns that tell them
+    apart should come last in it. A range without rows has no file, or an empty one.
+    """
+    if not 1 <= files <= MAX_FILES:
+        raise ValueError(f"files must be from 1 to {MAX_FILES}, not {files}")
+    ranges = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    write_text(ranges, path, layout, mode)
+
+
+def read_sorted_text(spark: SparkSession, path: str) -> DataFrame:
+    """``[pos, line]`` of all part files under ``path``, joined in the byte order of their names; ``pos`` is from 1."""
+    lines = raw_line_columns(spark.read.text(path))
+    # All files count as one, whose splits are ordered by file name and then by place.
+    joined = lines.withColumns({"_file": F.lit(path), "_block": F.struct("file_name", "_block")})
+    return number_lines(joined, path).select(F.col("line_no").alias("pos"), F.col("value").alias("line"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of every part file under ``path``, as one ``line`` column."""
     return spark.read.text(path).select(F.col("value").alias("line"))

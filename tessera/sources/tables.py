@@ -17,6 +17,8 @@ RELATIONS = (
     "product_codes",
     "matrix_cells",
     "text_lines",
+    "star_ratings",
+    "log_lines",
 )
 
 

@@ -205,6 +205,29 @@ def high_earners_stream(
     return output_dir
 
 
+def ratings_once_stream(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> str:
+    """Append every rating event to a Parquet folder once, however late or often it is sent again.
+
+    Rows are one event if all four columns are equal; nulls equal each other, and so do NaNs and both
+    zeros. As copies may come at any distance, the events seen are kept in the stream's state
+    for good, spread over its partitions by hash. For long logs let the session keep that state on disk
+    (``spark.sql.streaming.stateStore.providerClass`` for RocksDB).
+    """
+    ratings = stream_table(spark, source, max_files_per_trigger).select("user_id", "movie_id", "rating", "rated_at")
+    # State compares bytes, and these differ between the zeros and between NaNs.
+    alike = F.when(F.isnan("rating"), F.lit(float("nan"))).otherwise(F.col("rating") + F.lit(0.0))
+    once = ratings.withColumn("rating", alike).dropDuplicates()
+    _start(once.writeStream.outputMode("append").format("parquet").option("path", output_dir), checkpoint_dir, available_now)
+    return output_dir
+
+
 def ingest_ratings_stream(
     spark: SparkSession,
     folder: str,
@@ -260,6 +283,10 @@ FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1, 2
 """
 
 
+# Once the whole rating log is consumed: each distinct event.
+RATINGS_ONCE_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings"
+
+
 # ---------------------------------------------------------------- runs over stored tables
 
 
@@ -298,6 +325,14 @@ def high_earners_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("emp_id", "salary")
 
 
+def ratings_once_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the rating log through the removal of resent rows; return the appended events."""
+    base = work_dir(spark, "ratings_once_stream")
+    return spark.read.parquet(
+        ratings_once_stream(spark, table_path(data_dir, "ratings"), f"{base}/out", f"{base}/checkpoint")
+    )
+
+
 # Stored layouts of the ingest targets, so that an empty table reads as empty.
 INGESTED_RATINGS_SCHEMA = (
     "path string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp, _epoch bigint"

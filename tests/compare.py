@@ -18,6 +18,8 @@ TABLES = (
     "product_codes",
     "matrix_cells",
     "text_lines",
+    "star_ratings",
+    "log_lines",
 )
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from tessera.plans import matrices, movies, products, staff, text_jobs, trips, videos
+from tessera.plans import matrices, movies, products, rating_log, staff, text_jobs, trips, videos
 from tessera.streaming import jobs as streams
 
 CASES = [
@@ -90,6 +90,11 @@ CASES = [
     (text_jobs.product_descriptions_text_query, text_jobs.PRODUCT_DESCRIPTIONS_TEXT_SQL),
     (text_jobs.matrix_add_text_query, text_jobs.MATRIX_ADD_TEXT_SQL),
     (text_jobs.matrix_multiply_text_query, text_jobs.MATRIX_MULTIPLY_TEXT_SQL),
+    (matrices.matrix_add_sorted_text_query, matrices.MATRIX_ADD_SORTED_TEXT_SQL),
+    (rating_log.ratings_late_arrivals_query, rating_log.RATINGS_LATE_ARRIVALS_SQL),
+    (rating_log.daily_ratings_restated_query, rating_log.DAILY_RATINGS_RESTATED_SQL),
+    (rating_log.ratings_with_past_mean_query, rating_log.RATINGS_WITH_PAST_MEAN_SQL),
+    (streams.ratings_once_stream_query, streams.RATINGS_ONCE_SQL),
     (streams.genre_counts_stream_query, movies.GENRE_COUNTS_SQL),
     (streams.weekday_trips_stream_query, trips.WEEKDAY_TRIPS_LENIENT_SQL),
     (streams.movie_mean_rating_stream_query, streams.MOVIE_MEAN_RATING_SQL),
