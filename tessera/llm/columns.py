@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 BLANK = r"[\x20\x09-\x0D]"
 
 
+BATCH_ROWS = 1000
+
+
+def small_batches(df: DataFrame) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` texts at a time to Python.
+
+    Spark's own number suits rows of a few bytes; of whole documents that many take tens of megabytes, several
+    times over, in every task. A lower setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(name, str(BATCH_ROWS))
+
+
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
@@ -67,7 +81,7 @@ def running_start(rows: DataFrame, group: str, amount: str, order: Sequence[str]
 
     A group is cut into about as many parts as a part has rows, by a hash of
     the ``order`` columns, so that the running sums of a group with most of
-    the rows are spread over many tasks. The order columns must tell rows apart.
+    the rows are spread over many tasks. Rows that are equal in the order columns can stand for each other.
     """
     parts = max(1, isqrt(rows.count()))
     spread = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import text_or_empty
+from tessera.llm.columns import small_batches, text_or_empty
 from tessera.llm.flat_text import find_words, gram_hashes, text_chunks, word_hashes
 from tessera.sources.tables import read_table
 
@@ -214,6 +214,7 @@ def rejected(rules: Sequence[Rule], columns: dict[str, Column]) -> Column:
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the five counts of the text; columns of the same names are replaced."""
+    small_batches(docs)
     kept = [c for c in docs.columns if c not in (*COUNTS, "_counts")]
     counts = F.arrow_udf(text_counts, ", ".join(f"{c} long" for c in COUNTS))
     counted = docs.select(*kept, counts(text_or_empty(text)).alias("_counts"))
