@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import BLANK, running_start, word_count
+from tessera.llm.columns import BLANK, running_start, text_or_empty, word_count
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.tables import read_table
 
@@ -97,22 +97,29 @@ def block_slots(targets: DataFrame, n_shards: int = 64, block_words: int = BLOCK
     )
 
 
+def checksum(text: str = "text") -> Column:
+    """``check``: tells documents of the same id apart by their texts."""
+    return F.xxhash64(text_or_empty(text)).alias("check")
+
+
 def mix_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """One row per part of a document that lies in one block, with how often the mix uses it.
 
-    ``rows`` is ``[row, doc_id, source, size]`` with a unique ``row``, already
-    stored. Returns those columns with ``source_size``, ``target``, ``from`` (words of the document
-    before the part), ``words`` and ``uses``. A document without words has one part with 0 words.
+    ``rows`` is ``[row, doc_id, check, source, size]`` with a unique ``row``, already
+    stored. A document's place in its source follows from its id and ``check``, a checksum of the text, never
+    from the order in which rows are read. Returns those columns with ``source_size``, ``target``, ``from`` (words of the
+    document before the part), ``words``, ``uses`` and ``shards``, the output shard of each use.
+    A document without words has one part with 0 words.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes)
     uses = (
         block_slots(targets, block_words=block_words, seed=seed)
         .groupBy(F.col("source").alias("_of"), "block")
-        .agg(F.count(F.lit(1)).alias("uses"))
+        .agg(F.count(F.lit(1)).alias("uses"), F.sort_array(F.collect_list("shard")).alias("shards"))
     )
     covered = F.expr(f"sequence(start div {block_words}, greatest(start, start + size - 1) div {block_words})")
-    placed = running_start(rows, "source", "size", ["doc_id", "row"])
+    placed = running_start(rows, "source", "size", ["doc_id", "check", "size"])
     parts = placed.withColumn("_block", F.explode(covered))
     begin = F.greatest(F.col("start"), F.col("_block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("_block") + 1) * block_words)
@@ -128,6 +135,7 @@ def mix_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -
             (begin - F.col("start")).alias("from"),
             F.greatest(end - begin, F.lit(0)).alias("words"),
             F.coalesce("uses", F.lit(0)).alias("uses"),
+            F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
         )
     )
 
@@ -147,7 +155,7 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     stored = work_dir(spark, "mixing")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
     numbered = spark.read.parquet(stored)
-    rows = numbered.select(F.col("_row").alias("row"), "doc_id", "source", word_count("text").alias("size"))
+    rows = numbered.select(F.col("_row").alias("row"), "doc_id", checksum(), "source", word_count("text").alias("size"))
     parts = mix_blocks(rows.checkpoint(), block_words, seed).where("uses > 0 and words > 0")
     used = parts.groupBy(F.col("row").alias("_taken")).agg(
         F.sort_array(F.collect_list(F.struct("from", "words", "uses"))).alias("_parts"),
@@ -174,18 +182,21 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
 
 def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes: ``[doc_id, size, source_size, target, taken]``.
+    """How many words of every document the mix takes: ``[doc_id, size, source_size, target, taken, shards]``.
 
-    A document without words takes none. Repeated rows are mixed apart.
+    ``shards`` are the output shards that get words of the document. A document without words takes none. Repeated rows are mixed apart.
     """
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents")
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size")
+        F.monotonically_increasing_id().alias("row"), "doc_id", checksum(), "source", word_count("text").alias("size")
     ).checkpoint()
     return (
         mix_blocks(rows)
         .groupBy("row", "doc_id", "size", "source_size", "target")
-        .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
+        .agg(
+            F.sum(F.col("words") * F.col("uses")).alias("taken"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("shards"),
+        )
         .drop("row")
     )
