@@ -24,11 +24,14 @@ from tessera.llm.columns import text_or_empty
 from tessera.llm.page_samples import labelled_pages
 from tessera.sources.tables import read_table
 
+# Attributes up to the tag's end. A tag or quotation that is never closed reaches to the end of the page, so
+# no part of the page is searched again and again for an end that is not there.
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+"""
 # Comments and declarations, elements whose content is no markup, then single tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(script|style|title|noscript|template|textarea|svg|iframe|select)\b" + _ATTRIBUTES + r"(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)(" + _ATTRIBUTES + r")(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -82,7 +85,8 @@ def parse_page(html: str) -> Page:
     pieces: list[tuple[int, int, str]] = []
     own, linked = [0], [0]
     open_tags, open_nodes = ["root"], [0]  # inline elements without names share their parent's node
-    block, links, at = 0, 0, 0
+    n_open = Counter()  # of each tag, so that the open ones need not be searched for those that are not there
+    block, links, at = 0, False, 0
 
     def add_text(text: str) -> None:
         if text:
@@ -91,6 +95,10 @@ def parse_page(html: str) -> Page:
             own[node] += 0 if text.isspace() else n
             linked[node] += n if links else 0
 
+    def close(last: int) -> None:
+        n_open.subtract(open_tags[last:])
+        del open_tags[last:], open_nodes[last:]
+
     for match in MARKUP.finditer(html):
         add_text(html[at : match.start()])
         at = match.end()
@@ -105,17 +113,17 @@ def parse_page(html: str) -> Page:
         if not inline:
             block += 1
         if closing:
-            last = len(open_tags) - 1
+            last = len(open_tags) - 1 if n_open[tag] else 0
             while last and open_tags[last] != tag and not (inline and open_tags[last] not in INLINE):
                 last -= 1
             if last and open_tags[last] == tag:
-                del open_tags[last:], open_nodes[last:]
-                links = "a" in open_tags if links else 0
+                close(last)
+                links = links and n_open["a"] > 0
             continue
-        ending = ("p",) if tag in ENDS_PARAGRAPH and "p" in open_tags else SIBLINGS.get(tag, ())
+        ending = ("p",) if tag in ENDS_PARAGRAPH and n_open["p"] else SIBLINGS.get(tag, ())
         for last in range(len(open_tags) - 1, 0, -1) if ending else ():
             if open_tags[last] in ending:
-                del open_tags[last:], open_nodes[last:]
+                close(last)
                 break
             if open_tags[last] not in INLINE:
                 break
@@ -131,13 +139,16 @@ def parse_page(html: str) -> Page:
             linked.append(0)
             node = len(parents) - 1
         open_tags.append(tag)
+        n_open[tag] += 1
         open_nodes.append(node)
         links = links or tag == "a"
     add_text(html[at:])
     for node, n in enumerate(own):
         features[node].append(f"size{sum(n >= s for s in SIZES)}")
         if n:
-            features[node].append(f"links{min(3, 4 * linked[node] // n)}")
+            share = f"links{min(3, 4 * linked[node] // n)}"
+            # In cells, which have no telling names, links count in full.
+            features[node].append(f"<cell {share}" if features[node][0] in ("<td", "<th") else share)
     return Page(parents, features, labels, pieces)
 
 
@@ -189,7 +200,8 @@ def marginals(page: Page, model: Model) -> list[float]:
 def main_text(html: str, model: Model) -> str:
     """The article's blocks in page order, one on each line; empty if the page has none."""
     page = parse_page(html)
-    chances = marginals(page, model)
+    # A page without elements is plain text, all of it its own.
+    chances = marginals(page, model) if len(page.parents) > 1 else [1.0]
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
         if chances[node] > 0.5:

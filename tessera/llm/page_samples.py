@@ -47,6 +47,31 @@ def _inside(rng: Random, kind: str) -> str:
     return "".join(parts) if rng.random() < 0.5 else "".join(f"<div>{p}</div>" for p in parts)
 
 
+def _comments(rng: Random) -> str:
+    """Readers' comments, each of them marked up as an article of its own, as blogs do."""
+    name = rng.choice(("comment", "reply"))
+    each = [
+        f'<li class="comment"><article class="{name}"><footer class="comment-meta"><b>{_words(rng, 1, 2)}</b></footer>'
+        f'<div class="{name}"><p>{_words(rng, 3, 80)}</p></div></article></li>'
+        for _ in range(rng.randint(1, 3))
+    ]
+    return f'<ol class="comment-list">{"".join(each)}</ol>'
+
+
+def _table_page(rng: Random) -> str:
+    """A page laid out as a table: menu cells beside one that holds the article, none of them named."""
+
+    def menu() -> str:
+        links = [f'<a href="/x">{_words(rng, 1, 3)}</a>' for _ in range(rng.randint(1, 12))]
+        return f'<td data-main="0">{rng.choice(("<br>", " | ", " ")).join(links)}</td>'
+
+    text = "".join(f'<p data-main="1">{_words(rng, 10, 160)}</p>' for _ in range(rng.randint(2, 9)))
+    cells = [menu() for _ in range(rng.randint(1, 3))]
+    cells.insert(rng.randint(0, len(cells)), f'<td data-main="1"><h1>{_words(rng, 3, 12)}</h1>{text}</td>')
+    top, bottom = (f"<tr>{menu()}</tr>" if rng.random() < 0.6 else "" for _ in range(2))
+    return f'<html><body data-main="0"><table>{top}<tr>{"".join(cells)}</tr>{bottom}</table></body></html>'
+
+
 def _block(rng: Random) -> str:
     """A heading, paragraph, quotation, list or table of an article."""
     tag = rng.choice(("p",) * 12 + ("h2", "h3", "blockquote", "ul", "ol", "table", "pre", "div"))
@@ -72,7 +97,8 @@ def labelled_page(rng: Random) -> str:
         found = []
         for tags, names, kind in [rng.choice(AROUND) for _ in range(rng.randint(least, most))]:
             title = f"<{(tag := rng.choice(('h2', 'h3', 'h4')))}>{_words(rng, 1, 4)}</{tag}>" if rng.random() < 0.5 else ""
-            found.append(_region(rng, tags, names, title + _inside(rng, kind), False))
+            inside = _comments(rng) if "comments" in names and rng.random() < 0.08 else _inside(rng, kind)
+            found.append(_region(rng, tags, names, title + inside, False))
         return found
 
     blocks = [f'<h1 data-main="1">{_words(rng, 3, 12)}</h1>', *[_block(rng) for _ in range(rng.randint(1, 14))]]
@@ -89,4 +115,4 @@ def labelled_page(rng: Random) -> str:
 
 def labelled_pages(n: int = 600, seed: int = 5) -> list[str]:
     rng = Random(seed)
-    return [labelled_page(rng) for _ in range(n)]
+    return [_table_page(rng) if k % 6 == 0 else labelled_page(rng) for k in range(n)]
