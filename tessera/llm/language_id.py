@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import text_or_empty
+from tessera.llm.columns import small_batches, text_or_empty
 from tessera.llm.flat_text import text_chunks
 from tessera.sources.tables import read_table
 
@@ -173,16 +173,17 @@ def predictor(network: Network):
     return predict.asNondeterministic()
 
 
-def fit_languages(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Network:
+def fit_languages(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Network | None:
     """Train on ``[doc_id, text, lang]`` rows: at most ``max_docs`` texts, an equal number of each language.
 
     From each text one stretch of ``STRETCH`` windows is taken, at a place chosen by
-    the document id. Rows with a null language or a text without letters are left out.
+    the document id. Rows with a null language or a text without letters are left out; if
+    no others are there, there is no network.
     """
     known = labelled.where(F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return None
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000.0
     wanted = max_docs / len(counts)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, wanted / n)]), F.col("lang"))
@@ -199,14 +200,18 @@ def fit_languages(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Network
         full = (size == WINDOW) | (np.diff(offsets)[text] < WINDOW)
         rows.append(found[full])
         labels += [names[first + t] for t in text[full]]
-    return train(np.concatenate(rows), labels)
+    return train(np.concatenate(rows), labels) if labels else None
 
 
-def with_language(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
+def with_language(docs: DataFrame, network: Network | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from the whole text.
 
-    A null text or one without any letter is ``und`` with score 0. Columns of the same names are replaced.
+    A null text or one without any letter is ``und`` with score 0, and so is every text without a network. Columns
+    of the same names are replaced.
     """
+    if network is None:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    small_batches(docs)
     readable = text_or_empty(text).rlike(r"\p{L}")
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "_guess")]
     guessed = docs.select(*kept, predictor(network)(text_or_empty(text)).alias("_guess"))

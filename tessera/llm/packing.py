@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import running_start, text_or_empty
-from tessera.llm.flat_text import find_words, text_chunks, word_hashes
+from tessera.llm.columns import running_start, small_batches, text_or_empty
+from tessera.llm.flat_text import Words, find_words, text_chunks, word_hashes
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import read_table
 
@@ -41,6 +41,7 @@ class WordEncoder:
     text's ids are then those of its words one after the other, and each
     distinct word has to be encoded once. ASCII letters count as the same in
     upper and lower case, and punctuation after a letter is a word of its own, as it is to the tokenizer.
+    Only special tokens, such as ``<|endoftext|>``, are told apart by case, so words that may hold one are too.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -49,6 +50,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # A character that hardly occurs in text, as a word between words, shows where each one's ids end.
         (self.mark,) = self._ids("\0")
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = np.zeros(256, bool)
+        self.special[[t.encode()[0] for t in special if t.lower() != t.upper()]] = True
         self.forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -78,6 +82,10 @@ class WordEncoder:
         """All ids of a chunk of texts, and where each text's begin (one more entry than texts)."""
         words = find_words(data, offsets, ends_before=ENDING)
         hashes = word_hashes(data, words)
+        if len(places := np.flatnonzero(self.special[data])):
+            k = np.unique(np.searchsorted(words.start, places, "right") - 1)
+            as_written = Words(words.start[k], words.end[k], words.text[k])
+            hashes[k] = word_hashes(data, as_written, fold=False)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self.forget()
@@ -123,6 +131,7 @@ def worker_encoder(tokenizer_json: str) -> WordEncoder:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """One row per piece: ``[doc_id, start, length, ids_crc32, doc_tokens]``; a null text is empty."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
+from itertools import product
+from math import exp
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,6 +227,85 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got[:3] == ["Title & more\nFirst bold\nSecond part", "", ""]
 
 
+def test_main_text_of_blogs_tables_and_plain_text():
+    """Invented pages: comments marked up as articles, a page laid out as a table, text without tags."""
+    model = main_text.train(page_samples.labelled_pages())
+    text = "The text of this page, which goes on for a while and says several things about the subject."
+    comment = f'<li class="comment"><article class="comment-body"><div class="comment-content"><p>{text}</p></div></article></li>'
+    blog = f'<main><article class="post"><h1>Title</h1><p>{text}</p></article><div id="comments"><ol>{comment}</ol></div></main>'
+    assert main_text.main_text(f"<body>{blog}</body>", model) == f"Title\n{text}"
+    table = f'<table><tr><td><a href="/">Home</a></td><td><h1>Title</h1><p>{text}</p></td></tr></table>'
+    assert main_text.main_text(f"<body>{table}</body>", model) == f"Title\n{text}"
+    assert main_text.main_text("No tags, 1 < 2 &amp;\n so on", model) == "No tags, 1 < 2 & so on"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<p><b>", "<td><i>", "<!--", "<script ", "<a '\"", "<b></i>"])
+def test_main_text_of_long_bad_pages_takes_linear_time(part):
+    model = main_text.train(page_samples.labelled_pages(30))
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)), model)
+    assert time.process_time() - start < 30
+
+
+def test_marginals_equal_the_sum_over_all_labelings():
+    model = main_text.train(page_samples.labelled_pages(60))
+    page = main_text.parse_page('<body><nav><a class=x href=/>Home</a></nav><article><p>Some text</p></article></body>')
+    odds = [sum(model.odds.get(f, 0.0) for f in features) for features in page.features]
+    odds[0] -= 5.0
+    moves = {(0, 0): model.stays_out, (0, 1): 1 - model.stays_out, (1, 1): model.stays_in, (1, 0): 1 - model.stays_in}
+    total, inside = 0.0, [0.0] * len(odds)
+    for labels in product((0, 1), repeat=len(odds)):
+        weight = exp(sum(o for o, on in zip(odds, labels, strict=True) if on))
+        for k in range(1, len(odds)):
+            weight *= moves[labels[page.parents[k]], labels[k]]
+        total += weight
+        inside = [x + weight * on for x, on in zip(inside, labels, strict=True)]
+    assert main_text.marginals(page, model) == pytest.approx([x / total for x in inside])
+
+
+def test_special_tokens_keep_their_case():
+    from tokenizers import Tokenizer
+
+    definition = packing.read_tokenizer()
+    encoder, tokenizer = packing.WordEncoder(definition), Tokenizer.from_str(definition)
+    for text in ("end <|endoftext|> here", "END <|ENDOFTEXT|> here", "a<|EndOfText|>b <B> <b>"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_languages_without_anything_to_learn_from(nothing, docs):
+    assert language_id.fit_languages(nothing) is None
+    assert language_id.fit_languages(docs.where("text is null")) is None
+    assert {r.lang_pred for r in language_id.with_language(docs, None).collect()} == {"und"}
+
+
+def test_mix_does_not_depend_on_the_order_of_rows(spark, mid_dir, scratch):
+    docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
+    results = []
+    for n in (1, 7):
+        docs.repartition(n, F.rand(n)).write.parquet(f"{scratch}/{n}/documents.parquet")
+        results.append({r.doc_id: r for r in mixing.source_mix_query(spark, f"{scratch}/{n}").collect()})
+    assert results[0] == results[1]
+    assert all((r.taken > 0) == (len(r.shards) > 0) for r in results[0].values())
+
+
+def test_classes_hold_all_similar_pairs(spark, mid_dir):
+    """Every pair of 400 stored texts at or above the threshold shares a class; the pairs are made for the test."""
+    docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).select("doc_id", "text").orderBy("doc_id").limit(400)
+    docs = docs.checkpoint()
+    x, y = docs.toDF("a", "x"), docs.toDF("b", "y")
+    alike = near_duplicates.similarity(spark, near_duplicates.shingle_weights(docs), "x", "y") >= 0.8
+    pairs = x.join(y, F.col("a") < F.col("b")).repartition(8).where(alike).select("a", "b").collect()
+    got = {r.doc_id: r.class_id for r in near_duplicates.document_classes(docs).collect()}
+    assert len(pairs) > 10 and all(got[p.a] == got[p.b] for p in pairs)
+
+
+def test_columns_named_like_those_of_the_deduplication(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, "x"), (2, "a b", 8, "y")], "doc_id long, text string, _id long, digest string")
+    assert near_duplicates.without_duplicates(docs).collect() == [(1, "a b", 7, "x")]
+
+
 def test_longest_rule_of_a_url(spark):
     urls = [None, "no scheme", "http://", "HTTPS://WWW.Example.com/en/x?y#z", "http://a.example.com/en/", "http://b.net/es/1"]
     urls += ["http://b.net/es", "http://notexample.com/en/", "http://example.org/en/", *["http://b.net/fr/1"] * 30]
