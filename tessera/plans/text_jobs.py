@@ -625,7 +625,11 @@ def run_text_job(
     result = compute(lines, k, on_bad)
     write_text(result, output_dir, layout, mode=mode, order_by=order_by() if order_by else None)
     if quarantine_dir is not None:
-        bad_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
+        bad = bad_lines(lines)
+        if job == "weekday_trips":
+            undated = trips_from_lines(lines)[1].where(F.col("reason") == "invalid date")
+            bad = bad.unionByName(undated.withColumn("relation", F.lit("trips")))
+        bad.write.mode("overwrite").parquet(quarantine_dir)
     return result
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,12 @@ def test_reports_above_a_median_of_zero_stray(spark):
     rows = [("B1", f"1/{d}/2025", 10, trips) for d, trips in ((1, 0), (2, 0), (3, 0), (4, 50))]
     trips = spark.createDataFrame(rows, "base string, trip_date string, vehicles long, trips long")
     assert [r.trips for r in base_daily_anomalies(trips).collect()] == [50]
+
+
+def test_invalid_dates_go_to_the_quarantine_of_the_weekday_job(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/trips.csv", "w", encoding="utf-8") as f:
+        f.write("B1,1/1/2025,2,3\nB1,2/30/2025,2,3\nB1,1/2/2025,x,3\n")
+    run_text_job(spark, "weekday_trips", f"{scratch}/in", f"{scratch}/out", quarantine_dir=f"{scratch}/bad")
+    bad = {(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    assert bad == {(2, "invalid date"), (3, "bad vehicles")}
