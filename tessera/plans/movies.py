@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_day, weekday_label
-from tessera.operators.model import fit_rating_model, predict_unrated
+from tessera.operators.model import fit_rating_model
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.recommend import best_unrated
 from tessera.operators.relational import (
     avg_by,
     count_by,
@@ -658,7 +659,7 @@ def approx_frequent_movies_query(spark: SparkSession, data_dir: str) -> DataFram
 def rating_prediction_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings of movies that users have not rated, and of held-out ratings.
 
-    Each user gets up to ten unrated listed movies, with a null ``rating``. The rows with a
+    Each user gets the ten unrated movies of the highest predicted rating, with a null ``rating``. The rows with a
     rating were kept from the model and show its error. The log is first merged to one current rating per user and movie, in
     the valid 0.5-5 star range, for movies on the movie list.
     """
@@ -667,7 +668,10 @@ def rating_prediction_model_query(spark: SparkSession, data_dir: str) -> DataFra
     listed = movies.select("movie_id").distinct()
     usable = current.where(F.col("rating").between(0.5, 5.0)).join(listed, "movie_id", "left_semi")
     fitted = fit_rating_model(usable)
-    unrated = predict_unrated(fitted, current).withColumn("rating", F.lit(None).cast("double"))
+    if fitted is None:
+        return spark.createDataFrame([], "user_id long, movie_id long, rating double, prediction double")
+    best = best_unrated(fitted, current, fitted.movie_index)
+    unrated = best.select("user_id", "movie_id", F.lit(None).cast("double").alias("rating"), "prediction")
     return fitted.predictions.unionByName(unrated).select(
         F.col("user_id").cast("long"), F.col("movie_id").cast("long"), F.col("rating").cast("double"),
         F.col("prediction").cast("double"),
