@@ -31,6 +31,32 @@ def degrees(nodes: DataFrame, links: DataFrame, node: str = "node") -> DataFrame
     )
 
 
+def triangle_counts(nodes: DataFrame, links: DataFrame, node: str = "node") -> DataFrame:
+    """Neighbours of every node, and pairs of them that are neighbours themselves; links count in either direction.
+
+    Each link is kept once, from its end with fewer neighbours to the other. No node then has more than the
+    square root of twice the number of links, so a node that everyone links to does not pair all its neighbours.
+    """
+    either = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = links.where("src != dst").select(F.inline(either)).distinct()
+    sizes = both.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    ranked = both.where("src < dst").join(sizes.toDF("src", "_n"), "src").join(sizes.toDF("dst", "_m"), "dst")
+    ends = F.struct(F.col("_n").alias("n"), F.col("src").alias("id")), F.struct(F.col("_m").alias("n"), F.col("dst").alias("id"))
+    ensure_checkpoint_dir(links.sparkSession)
+    upward = ranked.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).checkpoint()
+    corner = upward.select(F.col("low.id").alias("a"), F.col("high").alias("b"))
+    wedges = corner.join(corner.toDF("a", "c"), "a").where("b < c").select("a", F.col("b.id").alias("b"), F.col("c.id").alias("c"))
+    closing = upward.select(F.col("low.id").alias("b"), F.col("high.id").alias("c"))
+    triangles = wedges.join(closing, ["b", "c"])
+    found = triangles.select(F.explode(F.array("a", "b", "c")).alias(node)).groupBy(node).agg(F.count(F.lit(1)).alias("t"))
+    none = F.lit(0).cast("long")
+    return (
+        nodes.join(sizes.toDF(node, "n"), node, "left")
+        .join(found, node, "left")
+        .select(node, F.coalesce("n", none).alias("n_neighbours"), F.coalesce("t", none).alias("n_triangles"))
+    )
+
+
 class RankResult(NamedTuple):
     ranks: DataFrame
     iterations: int

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_day, weekday_label
+from tessera.functions.text import trim_field
 from tessera.operators.model import fit_rating_model
+from tessera.operators.near_strings import one_slip_apart
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.recommend import best_unrated
 from tessera.operators.relational import (
@@ -624,6 +626,23 @@ def user_genre_affinity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_genre_affinity(*_tables(spark, data_dir, "movies", "ratings"))
 
 
+def title_near_matches(movies: DataFrame) -> DataFrame:
+    """Pairs of titles one typing slip apart, one of which may be misspelt, with the movies that carry each."""
+    titles = movies.select(trim_field("title").alias("title"), "movie_id").dropna(subset=["title"])
+    carried = titles.groupBy("title").agg(F.countDistinct("movie_id").alias("n"))
+    return (
+        one_slip_apart(titles, "title")
+        .toDF("title_a", "title_b")
+        .join(carried.toDF("title_a", "n_movies_a"), "title_a")
+        .join(carried.toDF("title_b", "n_movies_b"), "title_b")
+        .select("title_a", "title_b", "n_movies_a", "n_movies_b")
+    )
+
+
+def movie_title_near_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_near_matches(*_tables(spark, data_dir, "movies"))
+
+
 # ---------------------------------------------------------------- sketches and model
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import RankResult, connected_components, degrees, link_rank
+from tessera.operators.graph import RankResult, connected_components, degrees, link_rank, triangle_counts
 from tessera.operators.ranking import top_k, top_k_by_avg, top_k_per_group
 from tessera.sources.sinks import write_text
 from tessera.sources.tables import read_table
@@ -246,3 +246,33 @@ def related_components(videos: DataFrame) -> DataFrame:
 
 def video_related_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_components(_videos(spark, data_dir))
+
+
+def related_triangles(videos: DataFrame) -> DataFrame:
+    """How closely each video's related videos are related to each other.
+
+    ``closeness`` is the share of all pairs of a video's neighbours that are neighbours of each other, which tells
+    close groups from chance links; null for a video with fewer than two neighbours.
+    """
+    nodes, links = related_graph(videos)
+    n = F.col("n_neighbours")
+    closeness = F.when(n >= 2, F.col("n_triangles") / (n * (n - 1) / 2))
+    return triangle_counts(nodes, links).withColumnRenamed("node", "video_id").withColumn("closeness", closeness)
+
+
+RELATED_VIDEO_TRIANGLES_SQL = f"""
+{RELATED_LINKS_SQL},
+near AS (SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links),
+sizes AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (
+  SELECT x.a, count(*) AS t FROM near x JOIN near y ON x.a = y.a AND x.b < y.b
+  JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT v.video_id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_neighbours, CAST(coalesce(c.t, 0) AS BIGINT) AS n_triangles,
+  CASE WHEN s.n >= 2 THEN coalesce(c.t, 0) / (s.n * (s.n - 1) / 2) END AS closeness
+FROM nodes v LEFT JOIN sizes s ON s.a = v.video_id LEFT JOIN closed c ON c.a = v.video_id
+"""
+
+
+def related_video_triangles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related_triangles(_videos(spark, data_dir))

@@ -47,6 +47,7 @@ CASES = [
     (videos.topk_groups_query, videos.TOPK_GROUPS_SQL),
     (videos.project_columns_query, videos.PROJECT_COLUMNS_SQL),
     (videos.related_in_degree_query, videos.RELATED_IN_DEGREE_SQL),
+    (videos.related_video_triangles_query, videos.RELATED_VIDEO_TRIANGLES_SQL),
     (staff.high_earners_query, staff.HIGH_EARNERS_SQL),
     (staff.top_earners_query, staff.TOP_EARNERS_SQL),
     (staff.top_earners_per_dept_query, staff.TOP_EARNERS_PER_DEPT_SQL),
