@@ -11,7 +11,7 @@ hot movie costs one partial row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_day, weekday_label
@@ -695,3 +695,74 @@ def rating_prediction_model_query(spark: SparkSession, data_dir: str) -> DataFra
         F.col("user_id").cast("long"), F.col("movie_id").cast("long"), F.col("rating").cast("double"),
         F.col("prediction").cast("double"),
     )
+
+
+def viewer_retention(ratings: DataFrame) -> DataFrame:
+    """``[cohort, months_since, n_viewers, n_active, share]``: how many viewers of a first month rate in later months.
+
+    A viewer's months are gathered as a set, which the calendar bounds, so one shuffle by viewer is enough and a
+    viewer with many ratings sends each month once per task.
+    """
+    months = ratings.where(F.col("rated_at").isNotNull() & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.collect_set(F.trunc(utc_day("rated_at"), "month")).alias("_months")
+    )
+    active = months.select(F.array_min("_months").alias("cohort"), F.explode("_months").alias("_month"))
+    since = F.months_between("_month", "cohort").cast("int")
+    counted = active.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_active"))
+    # Everyone in a cohort is active in its first month.
+    viewers = F.first("n_active").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return counted.withColumn("n_viewers", viewers).select(
+        "cohort", "months_since", "n_viewers", "n_active", (F.col("n_active") / F.col("n_viewers")).alias("share")
+    )
+
+
+VIEWER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month
+  FROM ratings WHERE rated_at IS NOT NULL AND user_id IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS n_viewers FROM cohorts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, n_viewers, count(*) AS n_active,
+       count(*) / n_viewers AS share
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month, n_viewers
+"""
+
+
+def viewer_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return viewer_retention(*_tables(spark, data_dir, "ratings"))
+
+
+def movie_list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``[movie_id, change, title_differs, genres_differ]``: how the movie list ``new`` differs from ``old``.
+
+    Both lists are ``[movie_id, title, genres]`` with ``genres`` as an array. An id's titles and genres are compared as sets,
+    one row per value, so an id that is repeated without end is still counted in parts. The change is ``new``,
+    ``gone``, ``changed`` or ``same``; what differs is null for an id that only one list has.
+    """
+
+    def facts(listed: DataFrame, is_new: bool) -> DataFrame:
+        genres = F.transform(F.coalesce("genres", F.array().cast("array<string>")), lambda g: F.struct(F.lit("genre").alias("kind"), g.alias("value")))
+        title = F.array(F.struct(F.lit("title").alias("kind"), F.col("title").alias("value")))
+        return listed.select("movie_id", F.explode(F.concat(title, genres)).alias("_f")).select(
+            "movie_id", "_f.*", F.lit(is_new).alias("_new")
+        )
+
+    values = facts(old, False).unionByName(facts(new, True)).groupBy("movie_id", "kind", "value").agg(
+        F.bool_or(~F.col("_new")).alias("_in_old"), F.bool_or("_new").alias("_in_new")
+    )
+    one_sided = F.col("value").isNotNull() & (F.col("_in_old") != F.col("_in_new"))
+    per_movie = values.groupBy("movie_id").agg(
+        F.bool_or("_in_old").alias("_in_old"),
+        F.bool_or("_in_new").alias("_in_new"),
+        F.bool_or((F.col("kind") == "title") & one_sided).alias("_title"),
+        F.bool_or((F.col("kind") == "genre") & one_sided).alias("_genres"),
+    )
+    both = F.col("_in_old") & F.col("_in_new")
+    change = (
+        F.when(~F.col("_in_old"), "new").when(~F.col("_in_new"), "gone")
+        .when(F.col("_title") | F.col("_genres"), "changed").otherwise("same")
+    )
+    return per_movie.select(
+        "movie_id", change.alias("change"), F.when(both, F.col("_title")).alias("title_differs"),
+        F.when(both, F.col("_genres")).alias("genres_differ"),
+    )

@@ -18,7 +18,7 @@ from tessera.functions.text import split_fields, tokens, trim_all
 from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import top_k
 from tessera.operators.relational import at_least
-from tessera.plans.movies import genre_counts, top_rated_in_genre
+from tessera.plans.movies import genre_counts, movie_list_changes, top_rated_in_genre
 from tessera.plans.products import product_descriptions
 from tessera.plans.staff import HIGH_EARNER_BOUND
 from tessera.plans.trips import LENIENT_DATE_SQL, WEEKDAY_SQL, weekday_trips, weekday_trips_lenient
@@ -636,3 +636,24 @@ def run_text_job(
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` with path, base name and 1-based line number."""
     return read_lines(spark, folder)
+
+
+MOVIE_LIST_CHANGES_SQL = f"""
+WITH new_list AS ({INGEST_MOVIES_SQL}),
+old_list AS (SELECT movie_id, title, {_TOKENS.format(x="coalesce(genres, '')", sep='|')} AS genres FROM movies),
+n AS (SELECT movie_id, list_sort(list_distinct(list(title))) AS t, list_sort(list_distinct(flatten(list(genres)))) AS g
+      FROM new_list GROUP BY movie_id),
+o AS (SELECT movie_id, list_sort(list_distinct(list(title))) AS t, list_sort(list_distinct(flatten(list(genres)))) AS g
+      FROM old_list GROUP BY movie_id)
+SELECT coalesce(o.movie_id, n.movie_id) AS movie_id,
+       CASE WHEN o.movie_id IS NULL THEN 'new' WHEN n.movie_id IS NULL THEN 'gone'
+            WHEN o.t <> n.t OR o.g <> n.g THEN 'changed' ELSE 'same' END AS change,
+       o.t <> n.t AS title_differs, o.g <> n.g AS genres_differ
+FROM o FULL JOIN n ON o.movie_id = n.movie_id
+"""
+
+
+def movie_list_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored movie list beside the one in newly arrived text files."""
+    old = read_table(spark, data_dir, "movies").select("movie_id", "title", tokens("genres", "|").alias("genres"))
+    return movie_list_changes(old, parse_movies(_text_lines(spark, data_dir)).good)

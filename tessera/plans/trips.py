@@ -10,7 +10,7 @@ few bases hold most reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date, weekday_label
@@ -247,3 +247,32 @@ def base_daily_anomalies(trips: DataFrame, factor: float = 2.0) -> DataFrame:
 
 def base_daily_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_daily_anomalies(_trips(spark, data_dir))
+
+
+def base_reporting_gaps(trips: DataFrame) -> DataFrame:
+    """``[base, first_day, last_day, n_days]``: the days between two reports of a base on which it sent none.
+
+    Reports without a strict date are left out. Days are made distinct first, so what is sorted for a base is
+    bounded by the calendar and not by its number of reports.
+    """
+    days = trips.select("base", parse_date("trip_date").alias("day")).where(F.col("day").isNotNull()).distinct()
+    following = F.lead("day").over(Window.partitionBy("base").orderBy("day"))
+    missing = F.datediff("_next", "day") - 1
+    return days.withColumn("_next", following).where(missing > 0).select(
+        "base",
+        F.date_add("day", 1).alias("first_day"),
+        F.date_sub("_next", 1).alias("last_day"),
+        missing.cast("long").alias("n_days"),
+    )
+
+
+BASE_REPORTING_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT base, {STRICT_DATE_SQL} AS day FROM trips),
+pairs AS (SELECT base, day, lead(day) OVER (PARTITION BY base ORDER BY day) AS next_day FROM days WHERE day IS NOT NULL)
+SELECT base, day + 1 AS first_day, next_day - 1 AS last_day, CAST(next_day - day - 1 AS BIGINT) AS n_days
+FROM pairs WHERE next_day - day > 1
+"""
+
+
+def base_reporting_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return base_reporting_gaps(_trips(spark, data_dir))

@@ -78,9 +78,34 @@ def resolve_folder(folder: str) -> str:
     return folder if (":/" in folder or folder.startswith("file:")) else os.path.abspath(folder)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files and folders under ``folder`` that Spark's readers pass over because of their names.
+
+    Empty files are left out, such as the ``_SUCCESS`` that marks finished output, and so are checksums. The file
+    system matches the names level by level; only hidden ones come back one by one.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    found, level = [], folder.rstrip("/") + "/"
+    while files.globStatus(path(level + "*")):
+        for entry in files.globStatus(path(level + "[_.]*")):
+            name = entry.getPath().getName()
+            read_anyway = name.startswith("_") and "=" in name
+            if not read_anyway and not name.endswith(".crc") and (entry.isDirectory() or entry.getLen()):
+                found.append(entry.getPath().toString())
+        level += "*/"
+    return found
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, in every subfolder, numbered per file."""
+    """Every line of every file under ``folder``, in every subfolder, numbered per file.
+
+    Spark skips files whose names start with ``_`` or ``.``; rather than lose their lines, such files are refused by name.
+    """
     folder = resolve_folder(folder)
+    hidden = hidden_files(spark, folder)
+    if hidden:
+        raise ValueError(f"{len(hidden)} hidden files or folders would be skipped; rename them or move them away: {hidden[:10]}")
     reader = spark.read.option("recursiveFileLookup", "true").text(folder)
     return number_lines(raw_line_columns(reader), folder)
 
@@ -110,13 +135,16 @@ RULE_SETS = {
 }
 
 
-def _rule_relation(name_col, rules) -> F.Column:
+def name_relation(name_col: Column, rules: list[tuple[str, str, str | None]]) -> Column:
+    """The relation that the first matching rule gives a file name, null if none matches."""
     expr = None
     for relation, test, arg in rules:
         if test == "contains":
             cond = name_col.contains(arg)
         elif test == "equals":
             cond = name_col == arg
+        elif test == "starts":
+            cond = name_col.startswith(arg)
         elif test == "rest":
             cond = F.lit(True)
         else:
@@ -135,7 +163,7 @@ def assign_relations(lines: DataFrame, rule_sets: dict | None = None) -> DataFra
     rule_sets = rule_sets or RULE_SETS
     labelled = F.array(
         *[
-            F.struct(F.lit(name).alias("rule_set"), _rule_relation(F.col("file_name"), rules).alias("relation"))
+            F.struct(F.lit(name).alias("rule_set"), name_relation(F.col("file_name"), rules).alias("relation"))
             for name, rules in rule_sets.items()
         ]
     )
@@ -149,7 +177,7 @@ def assign_relations(lines: DataFrame, rule_sets: dict | None = None) -> DataFra
 def read_relations(lines: DataFrame, rule_set: str) -> dict[str, DataFrame]:
     """Split a lines relation into one lines relation per relation name of a rule set."""
     rules = RULE_SETS[rule_set]
-    rel = _rule_relation(F.col("file_name"), rules)
+    rel = name_relation(F.col("file_name"), rules)
     tagged = lines.withColumn("_relation", rel)
     return {
         relation: tagged.where(F.col("_relation") == relation).drop("_relation")

@@ -81,7 +81,8 @@ class KeyedTable:
         )
 
 
-def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start the stream from its checkpoint; with ``available_now`` wait until it has taken all there is."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -97,7 +98,7 @@ def update_keyed_table(
     """Run a streaming aggregation in update mode into a keyed table."""
     table.schema = result.schema
     writer = result.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    return _start(writer, checkpoint_dir, available_now)
+    return start_stream(writer, checkpoint_dir, available_now)
 
 
 # ---------------------------------------------------------------- jobs
@@ -201,7 +202,7 @@ def high_earners_stream(
     """Append each complete staff row at or above the bound, exactly once, to a Parquet folder."""
     staff = stream_table(spark, source, max_files_per_trigger)
     writer = high_earners(staff).writeStream.outputMode("append").format("parquet").option("path", output_dir)
-    _start(writer, checkpoint_dir, available_now)
+    start_stream(writer, checkpoint_dir, available_now)
     return output_dir
 
 
@@ -224,7 +225,7 @@ def ratings_once_stream(
     # State compares bytes, and these differ between the zeros and between NaNs.
     alike = F.when(F.isnan("rating"), F.lit(float("nan"))).otherwise(F.col("rating") + F.lit(0.0))
     once = ratings.withColumn("rating", alike).dropDuplicates()
-    _start(once.writeStream.outputMode("append").format("parquet").option("path", output_dir), checkpoint_dir, available_now)
+    start_stream(once.writeStream.outputMode("append").format("parquet").option("path", output_dir), checkpoint_dir, available_now)
     return output_dir
 
 
@@ -263,7 +264,7 @@ def ingest_ratings_stream(
             )
         lines.unpersist()
 
-    _start(raw.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
+    start_stream(raw.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
     return target_dir, quarantine_dir
 
 

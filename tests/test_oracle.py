@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from tessera.plans import matrices, movies, products, rating_log, staff, text_jobs, trips, videos
+from tessera.plans import matrices, movies, products, rating_log, raw_folder, staff, text_jobs, trips, videos
+from tessera.streaming import current_means
 from tessera.streaming import jobs as streams
 
 CASES = [
@@ -101,6 +102,11 @@ CASES = [
     (streams.movie_mean_rating_stream_query, streams.MOVIE_MEAN_RATING_SQL),
     (streams.ratings_daily_window_stream_query, streams.RATINGS_DAILY_WINDOW_SQL),
     (streams.high_earners_stream_query, staff.HIGH_EARNERS_SQL),
+    (movies.viewer_retention_query, movies.VIEWER_RETENTION_SQL),
+    (trips.base_reporting_gaps_query, trips.BASE_REPORTING_GAPS_SQL),
+    (text_jobs.movie_list_changes_query, text_jobs.MOVIE_LIST_CHANGES_SQL),
+    (raw_folder.load_raw_folder_query, raw_folder.LOAD_RAW_FOLDER_SQL),
+    (current_means.movie_current_mean_stream_query, current_means.MOVIE_CURRENT_MEAN_SQL),
 ]
 
 
