@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import file_system
+
 LINE_COLUMNS = ["path", "file_name", "line_no", "value"]
 
 
@@ -85,7 +87,7 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     system matches the names level by level; only hidden ones come back one by one.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    _, files = file_system(spark, folder)
     found, level = [], folder.rstrip("/") + "/"
     while files.globStatus(path(level + "*")):
         for entry in files.globStatus(path(level + "[_.]*")):

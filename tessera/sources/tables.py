@@ -36,3 +36,9 @@ def matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Cells ``[i, j, v]`` of the matrix stored under file name ``name``."""
     cells = read_table(spark, data_dir, "matrix_cells")
     return cells.where(cells.matrix == name).select("i", "j", "v")
+
+
+def file_system(spark: SparkSession, location: str):
+    """A location as a Hadoop path, and the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

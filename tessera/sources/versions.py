@@ -16,18 +16,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-PREFIX = "version-"
-
+from tessera.sources.tables import file_system
 
-def _file_system(spark: SparkSession, folder: str):
-    """The folder as a Hadoop path, and the file system that holds it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+PREFIX = "version-"
 
 
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     """The numbers n of the folders ``<parent>/<prefix><n>``; a parent that holds only other names is refused."""
-    path, files = _file_system(spark, parent)
+    path, files = file_system(spark, parent)
     if not files.exists(path):
         return []
     names = [f.getPath().getName() for f in files.listStatus(path)]
@@ -41,7 +37,7 @@ def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
     """Version numbers under the folder, and whether each is complete."""
     found = {}
     for n in numbered_folders(spark, table_dir, PREFIX):
-        path, files = _file_system(spark, f"{table_dir}/{PREFIX}{n}/_SUCCESS")
+        path, files = file_system(spark, f"{table_dir}/{PREFIX}{n}/_SUCCESS")
         found[n] = files.exists(path)
     return found
 
@@ -119,6 +115,6 @@ class MergedTable:
     def drop_replaced(self, spark: SparkSession, step: int) -> None:
         """Delete the parts made here that no step after ``step`` needs, once that step is known to be finished."""
         for n in [n for n in self._made if n < step and n not in _parts(step)]:
-            path, files = _file_system(spark, self._folder(n))
+            path, files = file_system(spark, self._folder(n))
             files.delete(path, True)
             self._made.remove(n)

@@ -13,7 +13,6 @@ file sink, whose commit log makes appends exactly-once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from tessera.plans.staff import high_earners
 from tessera.session import work_dir
 from tessera.sources.ingest import QUARANTINE_COLUMNS, parse_ratings
 from tessera.sources.lines import number_lines, raw_line_columns, resolve_folder
-from tessera.sources.tables import table_path
+from tessera.sources.tables import file_system, table_path
 
 EPOCH = "_epoch"
 
@@ -45,8 +44,10 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    location, files = file_system(spark, path)
+    found = files.getFileStatus(location)
+    if found.isFile():
+        return reader.option("pathGlobFilter", location.getName()).parquet(found.getPath().getParent().toString())
     return reader.parquet(path)
 
 
