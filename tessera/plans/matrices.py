@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import sort_by_key
 from tessera.operators.relational import product_by
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.sinks import read_sorted_text, read_text_lines, write_sorted_text, write_text
 from tessera.sources.tables import read_table
 
@@ -91,9 +91,10 @@ MATRIX_MULTIPLY_SQL = _product_sql(SUMMED_SQL.format(m="matrix_c"), SUMMED_SQL.f
 
 
 def matrix_chain_product_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(matrix_a + matrix_c) x matrix_b: the sum feeds the product directly, in one plan."""
+    """(matrix_a + matrix_c) x matrix_b: the sum is stored once, as the product reads it more than once."""
+    ensure_checkpoint_dir(spark)
     cells = _cells(spark, data_dir)
-    total = matrix_add(named(cells, "matrix_a"), named(cells, "matrix_c"))
+    total = matrix_add(named(cells, "matrix_a"), named(cells, "matrix_c")).checkpoint()
     return matrix_multiply(total, named(cells, "matrix_b"))
 
 

@@ -18,6 +18,7 @@ from tessera.functions.text import split_fields, tokens, trim_all
 from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import top_k
 from tessera.operators.relational import at_least
+from tessera.operators.tiles import matrix_multiply_all
 from tessera.plans.movies import genre_counts, movie_list_changes, top_rated_in_genre
 from tessera.plans.products import product_descriptions
 from tessera.plans.staff import HIGH_EARNER_BOUND
@@ -523,6 +524,33 @@ SELECT a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS v FROM a JOIN b ON a.j = b.i
 """
 
 
+def matrix_multiply_all_from_lines(lines: DataFrame, shape: tuple[int, int] | None = None) -> DataFrame:
+    """The product of the files ``matrix_a`` and ``matrix_b`` with every cell present, zeros included."""
+    a, b = (parse_matrix(lines, names=[name]).good for name in ("matrix_a", "matrix_b"))
+    return matrix_multiply_all(a, b, shape)
+
+
+def run_matrix_multiply_all_text(
+    spark: SparkSession, input_dir: str, output_dir: str, shape: tuple[int, int] | None = None
+) -> DataFrame:
+    """Write ``i,j``, a tab, ``v`` for every cell of the product of the files under ``input_dir``; replaces the folder."""
+    result = matrix_multiply_all_from_lines(read_lines(spark, input_dir), shape)
+    write_text(result, output_dir, "cell_tab_value", mode="overwrite")
+    return result
+
+
+MATRIX_MULTIPLY_ALL_CELLS_SQL = f"""
+WITH c AS ({_MATRIX_CELLS_SQL}), p AS ({MATRIX_MULTIPLY_TEXT_SQL})
+SELECT a.i, b.j, coalesce(p.v, 0) AS v
+FROM (SELECT DISTINCT i FROM c WHERE matrix = 'matrix_a') a CROSS JOIN (SELECT DISTINCT j FROM c WHERE matrix = 'matrix_b') b
+LEFT JOIN p ON p.i = a.i AND p.j = b.j
+"""
+
+
+def matrix_multiply_all_cells_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix_multiply_all_from_lines(_text_lines(spark, data_dir))
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that its relation's parser sets aside, with the relation and the reason."""
     parsers = {

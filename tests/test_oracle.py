@@ -92,6 +92,7 @@ CASES = [
     (text_jobs.product_descriptions_text_query, text_jobs.PRODUCT_DESCRIPTIONS_TEXT_SQL),
     (text_jobs.matrix_add_text_query, text_jobs.MATRIX_ADD_TEXT_SQL),
     (text_jobs.matrix_multiply_text_query, text_jobs.MATRIX_MULTIPLY_TEXT_SQL),
+    (text_jobs.matrix_multiply_all_cells_query, text_jobs.MATRIX_MULTIPLY_ALL_CELLS_SQL),
     (matrices.matrix_add_sorted_text_query, matrices.MATRIX_ADD_SORTED_TEXT_SQL),
     (rating_log.ratings_late_arrivals_query, rating_log.RATINGS_LATE_ARRIVALS_SQL),
     (rating_log.daily_ratings_restated_query, rating_log.DAILY_RATINGS_RESTATED_SQL),
