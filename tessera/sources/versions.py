@@ -29,7 +29,7 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]
     names = [f.getPath().getName() for f in files.listStatus(path)]
     found = [n for n in names if n.startswith(prefix) and n.removeprefix(prefix).isdigit()]
     if names and not found:
-        raise ValueError(f"{parent} holds files but no folders named {prefix}<n>")
+        raise ValueError(f"{parent} holds files but no versions of a table (folders named {prefix}<n>)")
     return [int(n.removeprefix(prefix)) for n in found]
 
 
