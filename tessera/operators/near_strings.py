@@ -4,6 +4,10 @@ Two strings of one length that differ in one place are equal once that place
 is left out of both. A missing or extra character makes one string a
 shortened form of the other, and swapped neighbours make it a swapped form.
 So every pair that a join finds is a result, however common a form is.
+
+Each string has as many forms as characters. Spark judges their size by that
+of the stored strings, so it is told to merge the two sides; it would send
+all forms to every task through the driver otherwise.
 """
 
 from __future__ import annotations
@@ -29,8 +33,8 @@ def one_slip_apart(strings: DataFrame, column: str) -> DataFrame:
     )
     other = shortened.toDF("other", "_at", "_form")
     same_place = (F.col("at") == F.col("_at")) & (F.col("form") == F.col("_form")) & (F.col("text") < F.col("other"))
-    replaced = shortened.join(other, same_place).select("text", "other")
+    replaced = shortened.join(other.hint("merge"), same_place).select("text", "other")
     formed = shortened.select("text", "form").unionByName(swapped).where("text != form")
-    moved = formed.join(distinct.toDF("other"), F.col("form") == F.col("other")).select("text", "other")
+    moved = formed.join(distinct.toDF("other").hint("merge"), F.col("form") == F.col("other")).select("text", "other")
     pairs = replaced.unionByName(moved)
     return pairs.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()

@@ -45,3 +45,9 @@ def test_movie_titles(spark, request, folder):
             carried.setdefault(r.title.strip("".join(map(chr, range(33)))), set()).add(r.movie_id)
     expected = {(a, b, len(carried[a] - {None}), len(carried[b] - {None})) for a, b in all_pairs(set(carried))}
     assert {tuple(r) for r in title_near_matches(movies).collect()} == expected
+
+
+def test_forms_are_not_sent_through_the_driver(spark, mid_dir):
+    # The stored list is small enough to be broadcast; all forms of its titles are many times as large.
+    pairs = title_near_matches(read_table(spark, mid_dir, "movies"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
