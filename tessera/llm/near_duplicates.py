@@ -10,12 +10,15 @@ threshold are linked; linked documents form a class.
 In a band each document is compared with two others only, not with all. Where a crowd
 shares a passage, its bands then hold several classes. These documents get narrower
 bands, made of more picks each, of which fewer unlike documents agree on one; the comparison is repeated
-there, between classes. So the work follows the number of documents, however large a group is.
+there, between classes. That joins most of a crowd's copies at little cost. In the end every pair of a crowd that is
+still in different classes and agrees on enough picks is compared, so no link is lost. Such pairs are
+found by their rarest picks, which a passage that all of the crowd have is not among.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ BINS = 10
 ROUNDS = (((4, 20),), ((8, 48), (12, 96)))
 # Texts are compared if this share of their picks agrees; at similarity 0.8 it is below that once in 100,000.
 LEAST_AGREEMENT = 0.6
+SHARED_RARE = 8  # of the rarest picks, which two texts must share before all their picks are compared
+FILTER_BITS = 24  # of the filter that picks the texts to be compared; it takes 2 MB, whatever the number of texts
 RARE_SHARE = 0.001  # of all documents; shingles in fewer count as equally rare
 _HASH_BITS = 52
 _TEXTS = 1 << (64 - _HASH_BITS)  # that fit beside a hash in one number
@@ -223,6 +228,44 @@ def crowded(banded: DataFrame) -> DataFrame:
     return banded.join(full, F.col("band") == F.col("_band")).select("node").distinct()
 
 
+def agreeing_pairs(signed: DataFrame, least: int) -> DataFrame:
+    """``[a, b]``: every pair of nodes of ``[node, class, picks]`` in different classes with ``least`` picks in common.
+
+    Some pairs with fewer are among them. Of n picks, two nodes with that many in common share ``SHARED_RARE`` of the
+    n + ``SHARED_RARE`` - ``least`` that are rarest among all nodes, so only these are joined. Nodes of a pick's largest
+    class are not joined with each other.
+    """
+    held = signed.select("node", "class", F.size("picks").alias("_n"), F.posexplode("picks").alias("_place", "_pick"))
+    keyed = held.select("node", "class", "_n", F.xxhash64("_place", "_pick").alias("_key"))
+    counted = keyed.join(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_held")), "_key")
+    ordered = counted.groupBy("node", "class", "_n").agg(F.sort_array(F.collect_list(F.struct("_held", "_key"))).alias("_keys"))
+    rarest = ordered.select("node", "class", F.explode(F.slice("_keys", 1, F.col("_n") + F.lit(SHARED_RARE - least))).alias("_of"))
+    rare = rarest.where("_of._held > 1").select("node", "class", "_of._key").checkpoint()
+    classes = rare.groupBy("_key", "class").agg(F.count(F.lit(1)).alias("_size"))
+    largest = classes.groupBy("_key").agg(F.max(F.struct("_size", "class")).alias("_most"), F.count(F.lit(1)).alias("_classes"))
+    shared = rare.join(largest.where("_classes > 1").select("_key", F.col("_most.class").alias("_main")), "_key")
+    others = shared.where("class != _main").select("_key", F.col("node").alias("x"), F.col("class").alias("_of_x"))
+    every = shared.select("_key", F.col("node").alias("y"), F.col("class").alias("_of_y"), "_main")
+    pairs = others.join(every, "_key").where("_of_x != _of_y and (_of_y = _main or x < y)")
+    met = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("_common"))
+    return met.where(F.col("_common") >= SHARED_RARE).select("a", "b")
+
+
+def with_digest_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``digest`` is in ``wanted`` ``[_digest]``, and a few others.
+
+    The digests are marked in a bitmap of fixed size that every task gets, so the other texts are never shuffled.
+    """
+    place = lambda digest: F.pmod(F.xxhash64(digest), F.lit(1 << FILTER_BITS)) + 1
+    marks = wanted.select(place("_digest").alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket"))
+    bitmap = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits"))
+    bit = F.bitmap_bit_position(place("digest"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.get(F.lit([1 << k for k in range(8)]), (bit % 8).cast("int"))
+    found = texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(place("digest")) == F.col("_bucket"))
+    return found.where(byte.bitwiseAND(marked) != 0).select(*texts.columns)
+
+
 def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` ``[node, class]`` with the classes joined that ``links`` ``[src, dst]`` between their nodes connect.
 
@@ -267,10 +310,10 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         both = pairs.join(picked.toDF("a", "_x"), "a").join(picked.toDF("b", "_y"), "b")
         agreed = F.size(F.filter(F.zip_with("_x", "_y", lambda x, y: x == y), lambda same: same))
         likely = both.where(agreed >= LEAST_AGREEMENT * DRAWS * BINS).select("a", "b").checkpoint()
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        found = docs.select(digest.alias("digest"), text_or_empty("text").alias("text")).join(
-            wanted.select("node", "_digest"), F.col("digest") == F.col("_digest")
-        )
+        ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = ends.join(nodes.select("node", "_digest"), "node").checkpoint()
+        texts = docs.select(digest.alias("digest"), text_or_empty("text").alias("text"))
+        found = with_digest_among(texts, wanted).join(wanted, F.col("digest") == F.col("_digest"))
         by_node = found.groupBy("node").agg(F.first("text").alias("text"))
         compared = likely.join(by_node.toDF("a", "text_a"), "a").join(by_node.toDF("b", "text_b"), "b")
         alike = compared.where(similarity(spark, weights, "text_a", "text_b") >= threshold)
@@ -282,6 +325,8 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         banded = left.select("node", F.explode(bands(F.col("picks"), shapes)).alias("band"))
         labels = merged(labels, links(candidate_pairs(banded.join(labels, "node"))))
         if number == len(ROUNDS):
+            apart = agreeing_pairs(left.join(labels, "node"), ceil(LEAST_AGREEMENT * DRAWS * BINS))
+            labels = merged(labels, links(apart))
             break
         left = left.join(crowded(banded.join(labels, "node")), "node", "left_semi").checkpoint()
         if left.isEmpty():

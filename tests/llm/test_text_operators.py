@@ -196,6 +196,29 @@ def test_near_copies_in_a_crowd_that_shares_a_passage(spark):
     assert got == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_pairs_of_a_crowd_are_all_found(spark):
+    """Made-up picks: 120 nodes share 50 of 80 picks, and some share 12 more; every such pair is found, across classes only."""
+    rng = Random(3)
+    common = [rng.randrange(2**31) for _ in range(50)]
+    groups = [[rng.randrange(2**31) for _ in range(12)] for _ in range(12)]
+    rows = [(k, k // 24, common + groups[k % 12] + [rng.randrange(2**31) for _ in range(18)]) for k in range(120)]
+    nodes = spark.createDataFrame(rows, "node long, class long, picks array<int>")
+    for least in (62, 50):
+        found = {tuple(r) for r in near_duplicates.agreeing_pairs(nodes, least).collect()}
+        agree = lambda x, y: sum(p == q for p, q in zip(x[2], y[2])) >= least
+        expected = {(x[0], y[0]) for x in rows for y in rows if x[0] < y[0] and x[1] != y[1] and agree(x, y)}
+        assert expected and expected <= found
+        assert all(a // 24 != b // 24 for a, b in found)
+
+
+def test_texts_are_picked_by_digest(spark):
+    texts = spark.range(5000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), "id")
+    wanted = texts.where("id % 50 = 0").select(F.col("digest").alias("_digest"))
+    got = {r.id for r in near_duplicates.with_digest_among(texts, wanted).collect()}
+    assert got >= set(range(0, 5000, 50)) and len(got) < 110
+    assert near_duplicates.with_digest_among(texts, wanted.limit(0)).count() == 0
+
+
 def test_packed_ids_are_the_tokenizers(docs, nothing, rows):
     from tokenizers import Tokenizer
 
