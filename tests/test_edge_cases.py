@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tessera.operators.matrix import matrix_add, matrix_multiply
 from tessera.operators.ranking import top_k
+from tessera.plans import movies
 from tessera.plans.movies import top_rated_in_genre
 from tessera.plans.products import code_conflicts, product_descriptions, products_without_code
 from tessera.plans.staff import high_earners, top_earners
 from tessera.plans.trips import weekday_trips, weekday_trips_lenient
 from tessera.sources.ingest import parse_employees, parse_matrix, parse_movies, parse_ratings, parse_videos
+from tessera.sources.tables import read_table
 
 
 def lines(spark, file_name, values):
@@ -232,3 +234,14 @@ def test_base_anomalies_against_a_brute_force_median(spark, small_dir):
         expected = sum(1 for v in values if v > 2 * median or v < median / 2)
         assert sum(1 for g in got if g.base == base) == expected
         assert all(g.base_median == median for g in got if g.base == base)
+
+
+@pytest.mark.parametrize("job", ["latest", "affinity"])
+def test_tasks_do_not_gather_the_ratings_that_they_read(spark, mid_dir, job):
+    """Ratings are dealt out before they are grouped by user, as few of those that one task reads belong together."""
+    log = read_table(spark, mid_dir, "ratings")
+    listed = read_table(spark, mid_dir, "movies")
+    found = movies.latest_ratings(log) if job == "latest" else movies.user_genre_affinity(listed, log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    grouped, dealt = plan.rindex("Aggregate(keys=[user_id"), plan.rindex("Exchange hashpartitioning(user_id")
+    assert grouped < dealt  # a plan names the last step first
