@@ -11,8 +11,8 @@ In a band each document is compared with two others only, not with all. Where a
 shares a passage, its bands then hold several classes. These documents get narrower
 bands, made of more picks each, of which fewer unlike documents agree on one; the comparison is repeated
 there, between classes. That joins most of a crowd's copies at little cost. In the end every pair of a crowd that is
-still in different classes and agrees on enough picks is compared, so no link is lost. Such pairs are
-found by their rarest picks, which a passage that all of the crowd have is not among.
+still in different classes and agrees on enough picks is compared, so no link is lost. For this a crowd is cut
+into blocks, and each task compares the texts of two blocks; the pairs themselves are never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ BINS = 10
 ROUNDS = (((4, 20),), ((8, 48), (12, 96)))
 # Texts are compared if this share of their picks agrees; at similarity 0.8 it is below that once in 100,000.
 LEAST_AGREEMENT = 0.6
-SHARED_RARE = 8  # of the rarest picks, which two texts must share before all their picks are compared
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 1 << 22  # about as much of a crowd as is compared with as much again in one task
+COLUMNS = 2048  # shingles that are compared at once
 FILTER_BITS = 24  # of the filter that picks the texts to be compared; it takes 2 MB, whatever the number of texts
 RARE_SHARE = 0.001  # of all documents; shingles in fewer count as equally rare
 _HASH_BITS = 52
@@ -228,27 +229,93 @@ def crowded(banded: DataFrame) -> DataFrame:
     return banded.join(full, F.col("band") == F.col("_band")).select("node").distinct()
 
 
-def agreeing_pairs(signed: DataFrame, least: int) -> DataFrame:
+def crowds(banded: DataFrame) -> DataFrame:
+    """``[node, class, crowd]``: nodes of ``[node, class, band]`` that bands or classes connect are one crowd."""
+    first = banded.groupBy(F.col("band").alias("_band")).agg(F.min("node").alias("dst"))
+    met = banded.join(first, F.col("band") == F.col("_band")).select(F.col("node").alias("src"), "dst")
+    nodes = banded.select("node", "class").distinct()
+    found = connected_components(nodes, met.union(nodes).distinct()).labels.toDF("_node", "crowd")
+    return nodes.join(found, F.col("node") == F.col("_node")).drop("_node")
+
+
+def _overlaps(x: pa.Array, y: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text of ``x`` with each of ``y``, as a matrix."""
+    texts, keys, values, sums = [], [], [], []
+    for side in (x, y):
+        parts = [(first, *shingles(data, offsets)) for first, data, offsets in small_chunks(side)]
+        text, hashes, times = (np.concatenate(part) for part in zip(*((first + t, h, n) for first, t, h, n in parts)))
+        weight = weights[_class_of(hashes)]
+        sums.append(np.bincount(text, (1 + np.log(times)) * weight, len(side)))
+        # A shingle that a text has n times is n shingles, of which each adds to the weight. Two texts share the fewer.
+        again = np.repeat(np.arange(len(text)), times)
+        nth = np.arange(len(again)) - np.repeat(np.cumsum(times) - times, times)
+        texts.append(text[again])
+        keys.append(mixed(hashes[again] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        values.append(weight[again] * np.where(nth == 0, 1.0, np.log1p(1 / np.maximum(nth, 1))))
+    both = np.intersect1d(keys[0], keys[1])
+    shared = np.zeros((len(x), len(y)))
+    held = [np.isin(k, both) for k in keys]
+    places = [np.searchsorted(both, k[h]) for k, h in zip(keys, held)]
+    for at in range(0, len(both), COLUMNS):
+        sides = []
+        for text, value, has, place, n in zip(texts, values, held, places, shared.shape):
+            now = (place >= at) & (place < at + COLUMNS)
+            side = np.zeros((n, min(COLUMNS, len(both) - at)))
+            side[text[has][now], place[now] - at] = np.sqrt(value[has][now])
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    union = sums[0][:, None] + sums[1] - shared
+    return np.divide(shared, union, out=np.zeros_like(shared), where=union > 0)
+
+
+def agreeing_pairs(signed: DataFrame, least: int, weights: np.ndarray | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """``[a, b]``: every pair of nodes of ``[node, class, picks]`` in different classes with ``least`` picks in common.
 
-    Some pairs with fewer are among them. Of n picks, two nodes with that many in common share ``SHARED_RARE`` of the
-    n + ``SHARED_RARE`` - ``least`` that are rarest among all nodes, so only these are joined. Nodes of a pick's largest
-    class are not joined with each other.
+    If there is a column ``crowd``, only nodes of one crowd are paired. Given ``weights``, the column ``text`` is
+    compared too, and of the pairs that are similar enough one is returned for each two classes of two blocks.
     """
-    held = signed.select("node", "class", F.size("picks").alias("_n"), F.posexplode("picks").alias("_place", "_pick"))
-    keyed = held.select("node", "class", "_n", F.xxhash64("_place", "_pick").alias("_key"))
-    counted = keyed.join(keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_held")), "_key")
-    ordered = counted.groupBy("node", "class", "_n").agg(F.sort_array(F.collect_list(F.struct("_held", "_key"))).alias("_keys"))
-    rarest = ordered.select("node", "class", F.explode(F.slice("_keys", 1, F.col("_n") + F.lit(SHARED_RARE - least))).alias("_of"))
-    rare = rarest.where("_of._held > 1").select("node", "class", "_of._key").checkpoint()
-    classes = rare.groupBy("_key", "class").agg(F.count(F.lit(1)).alias("_size"))
-    largest = classes.groupBy("_key").agg(F.max(F.struct("_size", "class")).alias("_most"), F.count(F.lit(1)).alias("_classes"))
-    shared = rare.join(largest.where("_classes > 1").select("_key", F.col("_most.class").alias("_main")), "_key")
-    others = shared.where("class != _main").select("_key", F.col("node").alias("x"), F.col("class").alias("_of_x"))
-    every = shared.select("_key", F.col("node").alias("y"), F.col("class").alias("_of_y"), "_main")
-    pairs = others.join(every, "_key").where("_of_x != _of_y and (_of_y = _main or x < y)")
-    met = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("_common"))
-    return met.where(F.col("_common") >= SHARED_RARE).select("a", "b")
+    crowd = F.col("crowd") if "crowd" in signed.columns else F.lit(0)
+    size = F.octet_length("text") if weights is not None else F.lit(0)
+    members = signed.withColumn("crowd", crowd)
+    held = members.groupBy(F.col("crowd").alias("_crowd")).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum(size) / BLOCK_BYTES)).alias("_blocks"),
+        F.min("class").alias("_low"), F.max("class").alias("_high"),
+    )
+    dealt = members.join(held.where("_low < _high"), F.col("crowd") == F.col("_crowd")).withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("_blocks"))
+    )
+    # Every two blocks meet in one task, and each block meets itself.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other")
+    text = [F.col("text")] if weights is not None else []
+    met = dealt.select("crowd", "node", "class", "picks", *text, "block", other).select(
+        "crowd", F.least("block", "_other").alias("x"), F.greatest("block", "_other").alias("y"), "node", "class", "picks", *text, "block"
+    )
+    shared = None if weights is None else signed.sparkSession.sparkContext.broadcast(weights)
+
+    def compared(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        block, node, kind = (group[c].to_numpy() for c in ("block", "node", "class"))
+        x, y = (np.flatnonzero(block == group[c][0].as_py()) for c in ("x", "y"))
+        picked = np.stack(group["picks"].to_numpy())
+        common = np.zeros((len(x), len(y)), np.int16)
+        for pick in picked.T:
+            common += pick[x][:, None] == pick[y]
+        likely = (common >= least) & (kind[x][:, None] != kind[y])
+        if group["x"][0] == group["y"][0]:
+            likely = np.triu(likely)
+        if shared is not None and likely.any():
+            rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+            x, y, likely = x[rows], y[columns], likely[np.ix_(rows, columns)]
+            texts = group["text"].chunk(0)
+            likely &= _overlaps(texts.take(pa.array(x)), texts.take(pa.array(y)), shared.value) >= threshold
+        i, j = np.nonzero(likely)
+        a, b = x[i], y[j]
+        if shared is not None:
+            _, first = np.unique(np.sort(np.stack([kind[a], kind[b]], 1), axis=1), axis=0, return_index=True)
+            a, b = a[first], b[first]
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+    return met.groupBy("crowd", "x", "y").applyInArrow(compared, "a long, b long")
 
 
 def with_digest_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -304,17 +371,20 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     texts = signed.groupBy(F.col("digest").alias("_digest")).agg(F.min("doc_id").alias("first_id"), F.first("picks").alias("picks"))
     nodes = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
+    def with_text(ends: DataFrame) -> DataFrame:
+        """``[node, text]`` of the nodes in ``ends``."""
+        wanted = ends.join(nodes.select("node", "_digest"), "node").checkpoint()
+        texts = docs.select(digest.alias("digest"), text_or_empty("text").alias("text"))
+        found = with_digest_among(texts, wanted).join(wanted, F.col("digest") == F.col("_digest"))
+        return found.groupBy("node").agg(F.first("text").alias("text"))
+
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs whose texts are similar enough; texts are only fetched for those whose picks agree."""
         picked = nodes.select("node", "picks")
         both = pairs.join(picked.toDF("a", "_x"), "a").join(picked.toDF("b", "_y"), "b")
         agreed = F.size(F.filter(F.zip_with("_x", "_y", lambda x, y: x == y), lambda same: same))
         likely = both.where(agreed >= LEAST_AGREEMENT * DRAWS * BINS).select("a", "b").checkpoint()
-        ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = ends.join(nodes.select("node", "_digest"), "node").checkpoint()
-        texts = docs.select(digest.alias("digest"), text_or_empty("text").alias("text"))
-        found = with_digest_among(texts, wanted).join(wanted, F.col("digest") == F.col("_digest"))
-        by_node = found.groupBy("node").agg(F.first("text").alias("text"))
+        by_node = with_text(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         compared = likely.join(by_node.toDF("a", "text_a"), "a").join(by_node.toDF("b", "text_b"), "b")
         alike = compared.where(similarity(spark, weights, "text_a", "text_b") >= threshold)
         return alike.select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -325,8 +395,12 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         banded = left.select("node", F.explode(bands(F.col("picks"), shapes)).alias("band"))
         labels = merged(labels, links(candidate_pairs(banded.join(labels, "node"))))
         if number == len(ROUNDS):
-            apart = agreeing_pairs(left.join(labels, "node"), ceil(LEAST_AGREEMENT * DRAWS * BINS))
-            labels = merged(labels, links(apart))
+            members = crowds(banded.join(labels, "node")).checkpoint()
+            several = members.groupBy("crowd").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low < _high")
+            members = members.join(several.select("crowd"), "crowd", "left_semi")
+            signed_texts = members.join(left, "node").join(with_text(members.select("node")), "node")
+            apart = agreeing_pairs(signed_texts, ceil(LEAST_AGREEMENT * DRAWS * BINS), weights, threshold)
+            labels = merged(labels, apart.toDF("src", "dst"))
             break
         left = left.join(crowded(banded.join(labels, "node")), "node", "left_semi").checkpoint()
         if left.isEmpty():

@@ -211,6 +211,29 @@ def test_pairs_of_a_crowd_are_all_found(spark):
         assert all(a // 24 != b // 24 for a, b in found)
 
 
+def test_texts_of_a_crowd_are_compared_block_by_block(spark, monkeypatch):
+    """Made-up texts with one base and some words changed: the links are those of comparing every pair."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 9)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 50)
+    rng = Random(5)
+    base = [f"w{k % 70}" for k in range(150)]  # most of its shingles come twice or more
+    texts = []
+    for k in range(40):
+        words = list(base)
+        for at in rng.sample(range(150), k % 8):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    weights = near_duplicates.shingle_weights(docs)
+    crowd = docs.withColumn("class", F.col("node")).withColumn("picks", near_duplicates.signature(docs, weights))
+    found = {tuple(r) for r in near_duplicates.agreeing_pairs(crowd, 0, weights).collect()}
+    pairs = docs.toDF("a", "x").crossJoin(docs.toDF("b", "y")).where("a < b")
+    alike = pairs.where(near_duplicates.similarity(spark, weights, "x", "y") >= near_duplicates.THRESHOLD)
+    expected = {tuple(r) for r in alike.select("a", "b").collect()}
+    assert 0 < len(expected) < 780
+    assert found == expected
+
+
 def test_texts_are_picked_by_digest(spark):
     texts = spark.range(5000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), "id")
     wanted = texts.where("id % 50 = 0").select(F.col("digest").alias("_digest"))
