@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import with_position
 from tessera.session import ensure_checkpoint_dir
 
 
@@ -80,46 +81,50 @@ def link_rank(
     reports the number of iterations. ``links`` must be distinct pairs of
     nodes without self-links.
 
-    Each iteration has one shuffle: the ranks are joined with the adjacency
-    and the contributions are summed per target with a map-side partial
-    sum. The new ranks are kept in executor storage, and every
+    The nodes are numbered first, so that no iteration handles their names.
+    The links stay in executor storage where they were dealt by source;
+    only ranks and the sums per target, combined per task, are shuffled.
+    The new ranks are kept in executor storage too, and every
     ``checkpoint_every`` iterations checkpointed to the shared checkpoint
     folder, which bounds both the plan and what a lost executor has to
     recompute to that many iterations.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    n_nodes = nodes.count()
+    names = with_position(nodes.select(F.col(node).alias("_name")), [F.col("_name")], pos="_id").checkpoint()
+    n_nodes = names.count()
     if n_nodes == 0:
         return RankResult(nodes.select(node, F.lit(0.0).alias("rank")), 0, 0.0)
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    names = names.where("_name IS NOT NULL")
+    numbered = (
+        links.join(names.select(F.col("_id").alias("_from"), F.col("_name").alias("src")), "src")
+        .join(names.select(F.col("_id").alias("_to"), F.col("_name").alias("dst")), "dst")
+        .select(F.col("_from").alias("src"), F.col("_to").alias("dst"))
+        .checkpoint()
+    )
+    out_deg = numbered.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     # Every node's out-links with weight 1/out, plus one self row per node
     # that carries the node's own rank and dangling flag through the same
     # join, so each iteration reads the current ranks exactly once.
-    edges = links.join(out_deg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"), F.lit(False).alias("_self")
-    )
-    selves = nodes.select(
-        F.col(node).alias("src"), F.col(node).alias("dst"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self")
+    edges = numbered.join(out_deg, "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"), F.lit(None).cast("boolean").alias("_dangling")
     )
-    adjacency = edges.unionByName(selves).repartition("src").persist()
-    dangling = nodes.join(out_deg.select(F.col("src").alias(node)), node, "left_anti").select(
-        F.col(node).alias("src"), F.lit(True).alias("_dangling")
+    selves = names.select(F.col("_id").alias("src")).join(out_deg, "src", "left").select(
+        "src", F.col("src").alias("dst"), F.lit(0.0).alias("_w"), F.col("_out").isNull().alias("_dangling")
     )
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    adjacency = edges.unionByName(selves).repartition(parts, "src").persist()
     teleport = (1.0 - damping) / n_nodes
-    ranks = (
-        nodes.select(F.col(node).alias("src"))
-        .join(dangling, "src", "left")
-        .select("src", F.coalesce("_dangling", F.lit(False)).alias("_dangling"), F.lit(1.0 / n_nodes).alias("rank"))
-        .checkpoint()
-    )
-    dangling_mass = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
+    ranks = names.select(F.col("_id").alias("src"), F.lit(1.0 / n_nodes).alias("rank"))
+    dangling_mass = adjacency.where("_dangling").count() / n_nodes
     iterations, change, previous = 0, float("inf"), None
     while iterations < max_iterations and change >= tolerance:
-        spread = ranks.join(adjacency, "src").select(
+        own = F.col("_dangling").isNotNull()
+        # The ranks, one short row per node, are looked up by hash; the links need not be sorted for it.
+        spread = adjacency.join(ranks.hint("shuffle_hash"), "src").select(
             F.col("dst").alias("src"),
-            F.when(~F.col("_self"), F.col("rank") * F.col("_w")).otherwise(F.lit(0.0)).alias("_in"),
-            F.when(F.col("_self"), F.col("rank")).alias("_prev"),
-            F.when(F.col("_self"), F.col("_dangling")).alias("_dangling"),
+            (F.col("rank") * F.col("_w")).alias("_in"),
+            F.when(own, F.col("rank")).alias("_prev"),
+            "_dangling",
         )
         new = spread.groupBy("src").agg(
             F.sum("_in").alias("_in"), F.max("_prev").alias("_prev"), F.max("_dangling").alias("_dangling")
@@ -146,10 +151,10 @@ def link_rank(
         if previous is not None:
             previous.unpersist()
         previous = cached
-        ranks = new.drop("_prev")
+        ranks = new.select("src", "rank")
     if change >= tolerance:
         raise RuntimeError(f"ranks still change by {change:g} after {iterations} iterations")
-    result = ranks.select(F.col("src").alias(node), "rank").checkpoint()
+    result = names.join(ranks, F.col("_id") == F.col("src")).select(F.col("_name").alias(node), "rank").checkpoint()
     if previous is not None:
         previous.unpersist()
     adjacency.unpersist()

@@ -57,6 +57,18 @@ def test_frequent_movies_hold_every_heavy_hitter(spark, mid_dir):
             assert movie not in got
 
 
+def test_link_rank_iterates_without_the_names_of_nodes(spark, monkeypatch):
+    """What is kept and shuffled in every iteration are numbers; names are looked up before and after."""
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.schema) or persist(df, *level))
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    links = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    ranks = {r.node: r.rank for r in link_rank(nodes, links, tolerance=0.2).ranks.collect()}
+    assert ranks["c"] == pytest.approx(0.05) and sum(ranks.values()) == pytest.approx(1)
+    assert kept and not any("string" in schema.simpleString() for schema in kept)
+
+
 def test_link_rank_matches_a_dense_solve(spark, small_dir):
     nodes, links = related_graph(read_table(spark, small_dir, "videos"))
     result = link_rank(nodes, links, tolerance=1e-10)
