@@ -67,7 +67,7 @@ def movie_current_mean_stream(
     ``movie_current_means`` turns what the returned table reads into means. After a stop the stream goes on from
     its checkpoint, and a batch that was cut off is applied again to the same stored ratings as before.
     """
-    current = MergedTable(f"{table_dir}/ratings", latest_ratings)
+    current = MergedTable(f"{table_dir}/ratings", lambda rows: latest_ratings(rows, rows.count()))
     counts = MergedTable(f"{table_dir}/counts", _merged_counts)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -245,3 +245,17 @@ def test_tasks_do_not_gather_the_ratings_that_they_read(spark, mid_dir, job):
     plan = found._jdf.queryExecution().executedPlan().toString()
     grouped, dealt = plan.rindex("Aggregate(keys=[user_id"), plan.rindex("Exchange hashpartitioning(user_id")
     assert grouped < dealt  # a plan names the last step first
+
+
+def test_merging_a_larger_log_takes_more_tasks(spark, scratch, monkeypatch):
+    """Each task of the merge holds a bounded number of ratings, however many the log has."""
+    monkeypatch.setattr(movies, "LOG_ROWS_PER_TASK", 100)
+    tasks = F.spark_partition_id().alias("task")
+    for n_rows in (1000, 4000):
+        log = spark.range(n_rows).selectExpr(
+            "id AS user_id", "id % 7 AS movie_id", "1.0D AS rating", "timestamp_seconds(id) AS rated_at"
+        )
+        merged = movies.latest_ratings(log, log.count())
+        sizes = [r["count"] for r in merged.groupBy(tasks).count().collect()]
+        assert sum(sizes) == n_rows and max(sizes) < 200
+    assert movies.upsert_latest_ratings(spark, log, f"{scratch}/ratings").count() == n_rows
