@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tessera.llm.columns import small_batches, text_or_empty
 from tessera.llm.flat_text import find_words, gram_hashes, mixed, text_chunks, word_hashes
 from tessera.operators.graph import connected_components
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import checkpointed, ensure_checkpoint_dir
 from tessera.sources.tables import read_table
 
 SHINGLE = 5  # words
@@ -338,20 +338,17 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
     Only classes that have a link take part in the search for components, so a late round with few links is short.
     """
-    between = (
+    between = checkpointed(
         links.join(labels.toDF("src", "_from"), "src")
         .join(labels.toDF("dst", "_to"), "dst")
         .select(F.col("_from").alias("src"), F.col("_to").alias("dst"))
-        .checkpoint()
     )
     if between.isEmpty():
         return labels
     linked = between.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     found = connected_components(linked, between).labels.toDF("_class", "_least")
-    return (
-        labels.join(found, F.col("class") == F.col("_class"), "left")
-        .select("node", F.coalesce("_least", "class").alias("class"))
-        .checkpoint()
+    return checkpointed(
+        labels.join(found, F.col("class") == F.col("_class"), "left").select("node", F.coalesce("_least", "class").alias("class"))
     )
 
 
@@ -367,13 +364,13 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     small_batches(docs)
     weights = shingle_weights(docs)
     digest = F.unhex(F.sha2(text_or_empty("text").cast("binary"), 256))
-    signed = docs.select("doc_id", digest.alias("digest"), signature(docs, weights).alias("picks")).checkpoint()
+    signed = checkpointed(docs.select("doc_id", digest.alias("digest"), signature(docs, weights).alias("picks")))
     texts = signed.groupBy(F.col("digest").alias("_digest")).agg(F.min("doc_id").alias("first_id"), F.first("picks").alias("picks"))
-    nodes = texts.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    nodes = checkpointed(texts.withColumn("node", F.monotonically_increasing_id()))
 
     def with_text(ends: DataFrame) -> DataFrame:
         """``[node, text]`` of the nodes in ``ends``."""
-        wanted = ends.join(nodes.select("node", "_digest"), "node").checkpoint()
+        wanted = checkpointed(ends.join(nodes.select("node", "_digest"), "node"))
         texts = docs.select(digest.alias("digest"), text_or_empty("text").alias("text"))
         found = with_digest_among(texts, wanted).join(wanted, F.col("digest") == F.col("_digest"))
         return found.groupBy("node").agg(F.first("text").alias("text"))
@@ -383,7 +380,7 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         picked = nodes.select("node", "picks")
         both = pairs.join(picked.toDF("a", "_x"), "a").join(picked.toDF("b", "_y"), "b")
         agreed = F.size(F.filter(F.zip_with("_x", "_y", lambda x, y: x == y), lambda same: same))
-        likely = both.where(agreed >= LEAST_AGREEMENT * DRAWS * BINS).select("a", "b").checkpoint()
+        likely = checkpointed(both.where(agreed >= LEAST_AGREEMENT * DRAWS * BINS).select("a", "b"))
         by_node = with_text(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         compared = likely.join(by_node.toDF("a", "text_a"), "a").join(by_node.toDF("b", "text_b"), "b")
         alike = compared.where(similarity(spark, weights, "text_a", "text_b") >= threshold)
@@ -395,14 +392,14 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         banded = left.select("node", F.explode(bands(F.col("picks"), shapes)).alias("band"))
         labels = merged(labels, links(candidate_pairs(banded.join(labels, "node"))))
         if number == len(ROUNDS):
-            members = crowds(banded.join(labels, "node")).checkpoint()
+            members = checkpointed(crowds(banded.join(labels, "node")))
             several = members.groupBy("crowd").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low < _high")
             members = members.join(several.select("crowd"), "crowd", "left_semi")
             signed_texts = members.join(left, "node").join(with_text(members.select("node")), "node")
             apart = agreeing_pairs(signed_texts, ceil(LEAST_AGREEMENT * DRAWS * BINS), weights, threshold)
             labels = merged(labels, apart.toDF("src", "dst"))
             break
-        left = left.join(crowded(banded.join(labels, "node")), "node", "left_semi").checkpoint()
+        left = checkpointed(left.join(crowded(banded.join(labels, "node")), "node", "left_semi"))
         if left.isEmpty():
             break
     named = nodes.join(labels, "node")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import with_position
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import checkpointed, ensure_checkpoint_dir
 
 
 def degrees(nodes: DataFrame, links: DataFrame, node: str = "node") -> DataFrame:
@@ -184,11 +184,10 @@ def connected_components(
     after each iteration. Fails if they still change after ``max_iterations``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    edges = (
+    edges = checkpointed(
         links.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
-        .checkpoint()
     )
     iterations, before = 0, None
     while True:
@@ -208,7 +207,7 @@ def connected_components(
         ends = F.array(
             F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))
         )
-        edges = smaller.select(F.inline(ends)).where(F.col("a") != F.col("b")).distinct().checkpoint()
+        edges = checkpointed(smaller.select(F.inline(ends)).where(F.col("a") != F.col("b")).distinct())
         before, iterations = state, iterations + 1
     labelled = nodes.select(F.col(node)).join(edges, F.col(node) == F.col("a"), "left")
     return ComponentResult(labelled.select(node, F.coalesce("b", node).alias("component")), iterations)

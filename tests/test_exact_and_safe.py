@@ -94,3 +94,28 @@ def test_file_names_come_back_as_written(spark, tmp_path):
         (folder / name).write_text("x\ny\n", encoding="utf-8")
     got = sorted((r.path, r.file_name, r.line_no) for r in read_lines(spark, str(folder)).collect())
     assert got == sorted((n, n, k) for n in ("a#b %1.txt", "c+d.txt", "é.txt") for k in (1, 2))
+
+
+def test_checkpointed_rows_leave_no_shuffle_files(spark):
+    import time
+
+    from tessera.session import checkpointed
+
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = disk.getAllFiles()
+        names = (files.apply(k).getName() for k in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, usual = shuffle_files(), spark.conf.get(setting)
+    summed = spark.range(1000).selectExpr("id % 10 AS k", "id").groupBy("k").sum("id")
+    kept = checkpointed(summed)
+    for _ in range(50):  # they are deleted in the background
+        left = shuffle_files() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and spark.conf.get(setting) == usual
+    assert sorted(kept.collect()) == sorted(summed.collect()) and kept.count() == 10
