@@ -42,6 +42,7 @@ ROUNDS = (((4, 20),), ((8, 48), (12, 96)))
 # Texts are compared if this share of their picks agrees; at similarity 0.8 it is below that once in 100,000.
 LEAST_AGREEMENT = 0.6
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 1 << 22  # about as much of a crowd as is compared with as much again in one task
+PAIRS_AT_ONCE = 200  # about as many texts are compared with one text in one task
 COLUMNS = 2048  # shingles that are compared at once
 FILTER_BITS = 24  # of the filter that picks the texts to be compared; it takes 2 MB, whatever the number of texts
 RARE_SHARE = 0.001  # of all documents; shingles in fewer count as equally rare
@@ -333,6 +334,19 @@ def with_digest_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.where(byte.bitwiseAND(marked) != 0).select(*texts.columns)
 
 
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``[a, b, text_a, text_b]`` of ``pairs`` ``[a, b]``, given ``texts`` ``[node, text]``.
+
+    Many pairs of a crowd have one end in common. Its text is sent to several tasks, each with some of the other
+    ends, so that no task gets the texts of a whole crowd.
+    """
+    parts = pairs.groupBy(F.col("b").alias("_b")).agg(F.ceil(F.count(F.lit(1)) / PAIRS_AT_ONCE).alias("_parts"))
+    dealt = pairs.join(parts, F.col("b") == F.col("_b")).select("a", "b", F.pmod(F.xxhash64("a"), F.col("_parts")).alias("_part"))
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part")
+    ends = texts.join(parts, F.col("node") == F.col("_b")).select(F.col("node").alias("b"), F.col("text").alias("text_b"), part)
+    return dealt.join(texts.toDF("a", "text_a"), "a").join(ends, ["b", "_part"]).select("a", "b", "text_a", "text_b")
+
+
 def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` ``[node, class]`` with the classes joined that ``links`` ``[src, dst]`` between their nodes connect.
 
@@ -382,7 +396,7 @@ def document_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         agreed = F.size(F.filter(F.zip_with("_x", "_y", lambda x, y: x == y), lambda same: same))
         likely = checkpointed(both.where(agreed >= LEAST_AGREEMENT * DRAWS * BINS).select("a", "b"))
         by_node = with_text(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        compared = likely.join(by_node.toDF("a", "text_a"), "a").join(by_node.toDF("b", "text_b"), "b")
+        compared = with_both_texts(likely, by_node)
         alike = compared.where(similarity(spark, weights, "text_a", "text_b") >= threshold)
         return alike.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 

@@ -359,3 +359,24 @@ def test_longest_rule_of_a_url(spark):
     got = [r.rule for r in url_rules.judged_urls(pages, url_rules.RULES).orderBy("id").collect()]
     assert got[:9] == [None, None, None, "www.example.com/en/", "example.com/en/", "net/es/", None, "com/", None]
     assert set(got[9:]) == {"net/fr/"}
+
+
+def test_texts_of_many_pairs_with_one_end_are_dealt_to_several_tasks(spark):
+    from collections import Counter
+
+    from tessera.llm.near_duplicates import PAIRS_AT_ONCE, with_both_texts
+
+    n = 20 * PAIRS_AT_ONCE
+    texts = spark.range(n + 1).selectExpr("id AS node", "concat('text ', id) AS text")
+    pairs = spark.range(n).selectExpr("id AS a", f"{n}L AS b").unionByName(spark.sql("SELECT 1L AS a, 2L AS b"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = with_both_texts(pairs, texts).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.a, r.b) for r in rows) == sorted([(k, n) for k in range(n)] + [(1, 2)])
+    assert all(r.text_a == f"text {r.a}" and r.text_b == f"text {r.b}" for r in rows)
+    assert max(Counter(r.task for r in rows).values()) < n / 2
